@@ -6,7 +6,9 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
+from pyspark.sql import Row
 
 TABLES = [
     "customer_accounts", "account_transactions", "support_tickets", "stage_runs",
@@ -29,6 +31,14 @@ def sql_rows(data_dir: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, np.ndarray):
+        return tuple(_norm(x) for x in v.tolist())
+    if isinstance(v, Row):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, float) and math.isnan(v):
         return None
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
@@ -53,6 +63,8 @@ def _key(row):
 def _close(a, b, rel=1e-9, abs_=1e-9) -> bool:
     if a is None or b is None:
         return a is None and b is None
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel, abs_) for x, y in zip(a, b))
     if isinstance(a, float) or isinstance(b, float):
         try:
             return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
