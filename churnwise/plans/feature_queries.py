@@ -337,3 +337,9 @@ def customer_features(spark: SparkSession, data_dir: str, as_of: str | None = No
 
 
 CUSTOMER_FEATURES_SQL = f"WITH {q.FEATURES} SELECT * FROM features"
+
+
+FEATURE_LOOKUP_SQL = (
+    f"WITH {q.FEATURES} SELECT * FROM features "
+    "WHERE customer_id IN (SELECT customer_id FROM scoring_requests)"
+)
