@@ -150,11 +150,16 @@ def logistic_estimator(n_train: int, c: float = 1.0, tol: float = 1e-10, max_ite
 
 
 def forest_estimator(num_trees: int = 100, max_depth: int = 10, seed: int = SPLIT_SEED) -> RandomForestClassifier:
-    """Bootstrapped Gini trees, sqrt(features) tried per split."""
+    """Bootstrapped Gini trees, sqrt(features) tried per split.
+
+    Trees grow level by level, one pass over the data per group of nodes;
+    a larger per-pass node budget and cached node ids cut the number of
+    passes and avoid re-walking every tree for every row at each level.
+    """
     return RandomForestClassifier(
         featuresCol="features", labelCol=LABEL, numTrees=num_trees, maxDepth=max_depth,
         impurity="gini", featureSubsetStrategy="sqrt", bootstrap=True, subsamplingRate=1.0,
-        seed=seed,
+        seed=seed, maxMemoryInMB=1024, cacheNodeIds=True,
     )
 
 
