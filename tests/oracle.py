@@ -34,11 +34,11 @@ def _norm(v):
     if isinstance(v, np.ndarray):
         return tuple(_norm(x) for x in v.tolist())
     if isinstance(v, Row):
-        return tuple(_norm(x) for x in v)
+        return tuple(sorted((k, _norm(x)) for k, x in v.asDict().items()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple(_norm(x) for x in v.values())
+        return tuple(sorted((str(k), _norm(x)) for k, x in v.items()))
     if isinstance(v, float) and math.isnan(v):
         return None
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
