@@ -50,13 +50,24 @@ def parse_strict_timestamp(text: str | Column) -> Column:
     return F.when(s.rlike(STRICT_DATETIME_PATTERN), built)
 
 
+def wall_clock_micros(ts: str | Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a timestamp without time zone,
+    computed from its calendar fields so no session time zone (and no
+    daylight-saving shift) enters the arithmetic."""
+    c = _col(ts)
+    days = F.datediff(F.to_date(c), F.lit(dt.date(1970, 1, 1))).cast("long")
+    minutes = (F.hour(c) * 60 + F.minute(c)).cast("long")
+    seconds = F.date_part(F.lit("SECOND"), c) * 1_000_000
+    return days * MICROS_PER_DAY + minutes * 60_000_000 + seconds.cast("long")
+
+
 def days_between(ts: str | Column, as_of: str | dt.datetime | None = None) -> Column:
     """Whole days from ``ts`` to ``as_of``, rounded down on exact elapsed time.
 
     23:00 to 01:00 the next day is 0; a time after ``as_of`` is negative.
     Integer arithmetic on microseconds, so there is no rounding drift.
     """
-    micros = F.timestamp_diff("MICROSECOND", _col(ts), as_of_literal(as_of))
+    micros = wall_clock_micros(as_of_literal(as_of)) - wall_clock_micros(ts)
     day = F.lit(MICROS_PER_DAY)
     return ((micros - F.pmod(micros, day)) / day).cast("long")
 

@@ -201,3 +201,15 @@ def test_empty_run_log_is_no_data(spark):
     health = run_log.run_health(spark.createDataFrame([], STAGE_RUNS)).collect()
     assert len(health) == 1 and health[0].status == "no_data" and health[0].total_runs == 0
     assert run_log.health_alerts(run_log.run_health(spark.createDataFrame([], STAGE_RUNS))).count() == 0
+
+
+def test_days_between_ignores_session_time_zone(spark):
+    rows = spark.createDataFrame(
+        [(dt.datetime(2024, 3, 9, 2, 30),), (dt.datetime(2024, 11, 3, 1, 30, 0, 250),)], "ts timestamp_ntz"
+    )
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = [r.d for r in rows.select(days_between("ts", "2024-03-10 02:30:00").alias("d")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == [1, -238]
