@@ -4,9 +4,9 @@ Both rollups first reduce the raw deliveries to one row per record id, then
 aggregate per customer. A record delivered more than once counts once, with
 the values of its earliest-loaded delivery (re-deliveries normally repeat the
 values; when one differs, the first arrival is the one that counts, the same
-rule the streaming ingest applies). The plan is two shuffles: one on the record id,
-which is evenly spread, and one on the customer key *after* map-side partial
-aggregation -- so a customer holding a large share of all rows (a corporate
+rule the streaming ingest applies). The plan is two shuffles: one on the
+record id, which is evenly spread, and one on the customer key *after*
+map-side partial aggregation -- so a customer holding a large share of all rows (a corporate
 account) sends only one partial row per task through the second shuffle
 instead of all its records. All measures come out of one ``groupBy``.
 
@@ -35,11 +35,14 @@ TICKET_FIELDS = [
 def first_delivery(rows: DataFrame, key: str, fields: list[str], loaded: str = "loaded_at") -> DataFrame:
     """One row per ``key``: the values of its earliest-loaded delivery.
 
-    ``min_by`` is an ordinary hash aggregate, combined map-side, so a record
-    delivered many times costs one partial row per task in the shuffle.
+    Record ids are nearly all distinct, so combining map-side would shrink
+    nothing while pinning a sort-based partial aggregate to the scan tasks.
+    The rows are instead hash-partitioned by the id once (the shuffle the
+    dedupe needs anyway; ids are evenly spread, so no task is hot) and
+    ``min_by`` runs after it, spread over every shuffle partition.
     """
     others = [c for c in fields if c != key]
-    picked = rows.groupBy(key).agg(F.min_by(F.struct(*others), F.col(loaded)).alias("_r"))
+    picked = rows.repartition(key).groupBy(key).agg(F.min_by(F.struct(*others), F.col(loaded)).alias("_r"))
     return picked.select(key, *[F.col(f"_r.{c}").alias(c) for c in others])
 
 

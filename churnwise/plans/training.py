@@ -15,6 +15,7 @@ under one folder, and ``score`` only ever loads it.
 from __future__ import annotations
 
 import json
+import math
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -26,6 +27,23 @@ from churnwise.sources.feature_store import lookup
 from churnwise.sources.schemas import MODEL_FEATURES
 
 
+LR_ROWS_PER_TASK = 500_000
+FOREST_ROWS_PER_TASK = 1_000
+
+
+def _partitions(rows: int, rows_per_task: int, parallelism: int) -> int:
+    return max(1, min(parallelism, math.ceil(rows / rows_per_task)))
+
+
+def sized(df: DataFrame, partitions: int) -> DataFrame:
+    """``df`` with ``partitions`` partitions: merged without a shuffle when
+    it has more, redistributed when it has fewer."""
+    current = df.rdd.getNumPartitions()
+    if current == partitions:
+        return df
+    return df.coalesce(partitions) if current > partitions else df.repartition(partitions)
+
+
 @dataclass
 class TrainedModels:
     models: dict[str, PipelineModel]
@@ -54,16 +72,23 @@ def train_models(
     scaled, stats = model_matrix(features)
     split = modeling.stratified_split(features.select("customer_id", modeling.LABEL), seed=seed)
     data = scaled.join(split.select("customer_id", "split"), "customer_id").checkpoint(eager=True)
-    train = data.where(F.col("split") == "train").drop("split").cache()
+    train = data.where(F.col("split") == "train").drop("split")
     test = data.where(F.col("split") == "test").drop("split").cache()
     n_train, n_test = train.count(), test.count()
+    parallelism = features.sparkSession.sparkContext.defaultParallelism
+    # One gradient pass per iteration: few large tasks keep the per-iteration
+    # overhead low. Forest levels aggregate histograms for many trees per
+    # row: spread them over the cores.
+    lr_rows = sized(train, _partitions(n_train, LR_ROWS_PER_TASK, parallelism)).cache()
+    rf_rows = sized(train, _partitions(n_train, FOREST_ROWS_PER_TASK, parallelism)).cache()
     models = {
-        "logistic_regression": modeling.fit_pipeline(train, modeling.logistic_estimator(n_train, c)),
+        "logistic_regression": modeling.fit_pipeline(lr_rows, modeling.logistic_estimator(n_train, c)),
         "random_forest": modeling.fit_pipeline(
-            train, modeling.forest_estimator(num_trees, max_depth, seed)
+            rf_rows, modeling.forest_estimator(num_trees, max_depth, seed)
         ),
     }
-    train.unpersist()
+    lr_rows.unpersist()
+    rf_rows.unpersist()
     return TrainedModels(models, stats, split, test, n_train, n_test, max_depth, num_trees)
 
 
