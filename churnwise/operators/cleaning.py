@@ -64,13 +64,14 @@ def impute_median(snapshot: DataFrame, medians: dict[str, float | None]) -> Data
 def dedupe_keep_first(rows: DataFrame, key: str = "customer_id", order: str = "line_no") -> DataFrame:
     """Keep the row with the lowest ``order`` value per ``key``.
 
-    One hash shuffle on ``key`` and a ``min_by`` over the whole row after it.
-    Customer keys repeat only a few times, so a map-side combine would shrink
-    nothing; the result comes out hash-partitioned by ``key`` for the joins
+    An aggregation (``min_by`` over the whole row) rather than a ranking
+    window: it combines map-side, so a key repeated many times costs one
+    partial row per task in the shuffle instead of landing whole in one
+    task, and the result comes out hash-partitioned by ``key`` for the joins
     that follow.
     """
     others = [c for c in rows.columns if c != key]
-    picked = rows.repartition(key).groupBy(key).agg(F.min_by(F.struct(*others), F.col(order)).alias("_first"))
+    picked = rows.groupBy(key).agg(F.min_by(F.struct(*others), F.col(order)).alias("_first"))
     return picked.select(key, *[F.col(f"_first.{c}").alias(c) for c in others]).select(*rows.columns)
 
 

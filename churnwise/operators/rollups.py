@@ -35,14 +35,13 @@ TICKET_FIELDS = [
 def first_delivery(rows: DataFrame, key: str, fields: list[str], loaded: str = "loaded_at") -> DataFrame:
     """One row per ``key``: the values of its earliest-loaded delivery.
 
-    Record ids are nearly all distinct, so combining map-side would shrink
-    nothing while pinning a sort-based partial aggregate to the scan tasks.
-    The rows are instead hash-partitioned by the id once (the shuffle the
-    dedupe needs anyway; ids are evenly spread, so no task is hot) and
-    ``min_by`` runs after it, spread over every shuffle partition.
+    A grouped ``min_by``, combined map-side before the shuffle on ``key``:
+    however many times one record is delivered (even a group of copies
+    holding a large share of all rows), each map task sends at most one row
+    for it, so no reduce task receives a hot group.
     """
     others = [c for c in fields if c != key]
-    picked = rows.repartition(key).groupBy(key).agg(F.min_by(F.struct(*others), F.col(loaded)).alias("_r"))
+    picked = rows.groupBy(key).agg(F.min_by(F.struct(*others), F.col(loaded)).alias("_r"))
     return picked.select(key, *[F.col(f"_r.{c}").alias(c) for c in others])
 
 
