@@ -7,13 +7,16 @@ score.
 The AUC is exact (Mann-Whitney with ties counted half). Scores are first
 reduced to one row per distinct score with its positive and negative counts;
 the negatives below each score are then a running sum. To avoid one global
-sort in a single task, distinct scores are cut into value buckets: a small
-table of per-bucket totals gives each bucket its offset, and the running sum
-is only taken inside each bucket.
+sort in a single task, distinct scores are cut into buckets at approximate
+quantiles: a small table of per-bucket totals gives each bucket its offset,
+and the running sum is only taken inside each bucket.
 """
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -84,8 +87,10 @@ def class_one_metrics(scored: DataFrame, label: str = "churn", prediction: str =
 def roc_auc(scored: DataFrame, score: str = "probability", label: str = "churn", buckets: int = AUC_BUCKETS) -> float | None:
     """Exact area under the ROC curve; None when a class is empty.
 
-    Two small driver reads: the score range with class totals, then the
-    final sums. Scores are never gathered into one task.
+    Distinct scores are cut at approximate quantiles (one sketch pass, which
+    also yields the class totals), so every bucket holds a similar number of
+    distinct scores however the scores cluster. Never gathers the scores in
+    one task; two small results reach the driver.
     """
     per_score = scored.where(F.col(score).isNotNull() & F.col(label).isNotNull()).groupBy(
         F.col(score).cast("double").alias("s")
@@ -95,15 +100,14 @@ def roc_auc(scored: DataFrame, score: str = "probability", label: str = "churn",
     ).persist()
     try:
         stats = per_score.agg(
-            F.min("s").alias("lo"), F.max("s").alias("hi"),
             F.sum("pos").alias("P"), F.sum("neg").alias("N"),
+            F.percentile_approx("s", [i / buckets for i in range(1, buckets)], 10 * buckets).alias("edges"),
         ).first()
         if not stats["P"] or not stats["N"]:
             return None
-        lo, hi = stats["lo"], stats["hi"]
-        width = (hi - lo) / buckets if hi > lo else 1.0
-        bucketed = per_score.withColumn(
-            "b", F.least(F.floor((F.col("s") - F.lit(lo)) / F.lit(width)), F.lit(buckets - 1)).cast("int")
+        splits = [-math.inf, *sorted(set(stats["edges"])), math.inf]
+        bucketed = Bucketizer(splits=splits, inputCol="s", outputCol="_b").transform(per_score).withColumn(
+            "b", F.col("_b").cast("int")
         )
         totals = bucketed.groupBy("b").agg(F.sum("neg").alias("bneg"))
         offsets = totals.select(

@@ -213,3 +213,17 @@ def test_days_between_ignores_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == [1, -238]
+
+
+def test_auc_matches_pair_count_on_clustered_scores(spark):
+    import random
+
+    rng = random.Random(7)
+    rows = [(round(0.5 + rng.random() * 1e-3, 6) if i % 3 else rng.random(), i % 2) for i in range(3000)]
+    scored = spark.createDataFrame(rows, "probability double, churn long")
+    pos = [s for s, y in rows if y == 1]
+    neg = sorted(s for s, y in rows if y == 0)
+    import bisect
+
+    wins = sum(bisect.bisect_left(neg, p) + 0.5 * (bisect.bisect_right(neg, p) - bisect.bisect_left(neg, p)) for p in pos)
+    assert evaluation.roc_auc(scored, buckets=16) == pytest.approx(wins / (len(pos) * len(neg)), rel=1e-12)
