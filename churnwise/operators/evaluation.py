@@ -20,7 +20,9 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-AUC_BUCKETS = 1024
+# Distinct scores ranked together in one task, and the most buckets used.
+SCORES_PER_BUCKET = 100_000
+MAX_AUC_BUCKETS = 4096
 
 
 def _report_entry(label: str, precision: Column, recall: Column, f1: Column, support: Column) -> Column:
@@ -84,13 +86,19 @@ def class_one_metrics(scored: DataFrame, label: str = "churn", prediction: str =
     )
 
 
-def roc_auc(scored: DataFrame, score: str = "probability", label: str = "churn", buckets: int = AUC_BUCKETS) -> float | None:
+def roc_auc(
+    scored: DataFrame,
+    score: str = "probability",
+    label: str = "churn",
+    scores_per_bucket: int = SCORES_PER_BUCKET,
+) -> float | None:
     """Exact area under the ROC curve; None when a class is empty.
 
-    Distinct scores are cut at approximate quantiles (one sketch pass, which
-    also yields the class totals), so every bucket holds a similar number of
-    distinct scores however the scores cluster. Never gathers the scores in
-    one task; two small results reach the driver.
+    Distinct scores are cut at approximate quantiles into buckets of about
+    ``scores_per_bucket`` distinct scores each, so no bucket grows with the
+    data however the scores cluster; small inputs need a single bucket and
+    skip the sketch pass. Never gathers the scores in one task; only counts
+    and cut points reach the driver.
     """
     per_score = scored.where(F.col(score).isNotNull() & F.col(label).isNotNull()).groupBy(
         F.col(score).cast("double").alias("s")
@@ -100,15 +108,20 @@ def roc_auc(scored: DataFrame, score: str = "probability", label: str = "churn",
     ).persist()
     try:
         stats = per_score.agg(
-            F.sum("pos").alias("P"), F.sum("neg").alias("N"),
-            F.percentile_approx("s", [i / buckets for i in range(1, buckets)], 10 * buckets).alias("edges"),
+            F.sum("pos").alias("P"), F.sum("neg").alias("N"), F.count(F.lit(1)).alias("distinct")
         ).first()
         if not stats["P"] or not stats["N"]:
             return None
-        splits = [-math.inf, *sorted(set(stats["edges"])), math.inf]
-        bucketed = Bucketizer(splits=splits, inputCol="s", outputCol="_b").transform(per_score).withColumn(
-            "b", F.col("_b").cast("int")
-        )
+        buckets = min(MAX_AUC_BUCKETS, math.ceil(stats["distinct"] / scores_per_bucket))
+        if buckets > 1:
+            probs = [i / buckets for i in range(1, buckets)]
+            edges = per_score.agg(F.percentile_approx("s", probs, 10 * buckets).alias("e")).first()["e"]
+            splits = [-math.inf, *sorted(set(edges)), math.inf]
+            bucketed = Bucketizer(splits=splits, inputCol="s", outputCol="_b").transform(per_score).withColumn(
+                "b", F.col("_b").cast("int")
+            )
+        else:
+            bucketed = per_score.withColumn("b", F.lit(0))
         totals = bucketed.groupBy("b").agg(F.sum("neg").alias("bneg"))
         offsets = totals.select(
             "b",

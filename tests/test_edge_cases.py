@@ -226,4 +226,4 @@ def test_auc_matches_pair_count_on_clustered_scores(spark):
     import bisect
 
     wins = sum(bisect.bisect_left(neg, p) + 0.5 * (bisect.bisect_right(neg, p) - bisect.bisect_left(neg, p)) for p in pos)
-    assert evaluation.roc_auc(scored, buckets=16) == pytest.approx(wins / (len(pos) * len(neg)), rel=1e-12)
+    assert evaluation.roc_auc(scored, scores_per_bucket=100) == pytest.approx(wins / (len(pos) * len(neg)), rel=1e-12)
