@@ -9,13 +9,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from churnwise.operators import cleaning, evaluation, modeling
 from churnwise.operators.features import FeatureBuild, build_customer_features
 from churnwise.plans import sql_parts as q
 from churnwise.plans import training
 from churnwise.session import new_work_dir
-from churnwise.sources.schemas import MODEL_FEATURES
+from churnwise.sources import csv_io
+from churnwise.sources.schemas import MODEL_FEATURES, SCORES
+
+SCORE_COLUMNS = T.StructType(SCORES.fields[:3])
 from churnwise.sources.tables import read_current_customers, read_table
 
 DEFAULT_MAX_DEPTH = 10
@@ -87,15 +91,24 @@ r AS (
 SELECT customer_id, churn, CASE WHEN rn <= floor(0.2 * n + 0.5) THEN 'test' ELSE 'train' END AS split FROM r"""
 
 
+def _save_model(spark: SparkSession, trained: training.TrainedModels, name: str) -> str:
+    path = f"{new_work_dir(spark, 'models')}/{name}"
+    trained.models[name].write().overwrite().save(path)
+    return path
+
+
 def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(term, coefficient): the intercept, then one per model input."""
+    """(term, coefficient): the intercept, then one per model input. The
+    fitted pipeline is saved first."""
     _, trained = fitted(spark, data_dir)
+    _save_model(spark, trained, "logistic_regression")
     rows = modeling.logistic_coefficients(trained.models["logistic_regression"])
     return spark.createDataFrame(rows, "term string, coefficient double")
 
 
 def train_random_forest(spark: SparkSession, data_dir: str, max_depth: int = DEFAULT_MAX_DEPTH) -> DataFrame:
     _, trained = fitted(spark, data_dir, max_depth)
+    _save_model(spark, trained, "random_forest")
     scored = modeling.positive_probability(trained.models["random_forest"], trained.test)
     auc = evaluation.roc_auc(scored)
     return spark.createDataFrame(
@@ -110,8 +123,11 @@ def predict_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both models on one split; the report is written and read back."""
     _, trained = fitted(spark, data_dir)
-    return training.comparison_frame(spark, trained)
+    report = f"{new_work_dir(spark, 'reports')}/model_performance"
+    training.comparison_frame(spark, trained).coalesce(1).write.mode("overwrite").parquet(report)
+    return spark.read.parquet(report)
 
 
 def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +164,10 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_score(spark: SparkSession, data_dir: str, keys=None) -> DataFrame:
-    """Every stored customer (or ``keys``) scored with the saved best model."""
+    """Every stored customer (or ``keys``) scored with the saved best model,
+    written as a headed CSV and read back."""
     build, _ = fitted(spark, data_dir)
-    saved = training.load_artifacts(spark, _saved_root(spark, data_dir))
-    return training.score(build.features, saved, keys)
+    root = _saved_root(spark, data_dir)
+    saved = training.load_artifacts(spark, root)
+    folder = csv_io.export_csv(training.score(build.features, saved, keys), f"{root}/exports", "scores")
+    return csv_io.read_csv(spark, folder, SCORE_COLUMNS)

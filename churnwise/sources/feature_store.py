@@ -109,3 +109,32 @@ def lookup(features: DataFrame, keys: Iterable[str] | DataFrame | None) -> DataF
         return features.where(F.col("customer_id").isin(key_list))
     spark = features.sparkSession
     return lookup(features, spark.createDataFrame([(k,) for k in key_list], "customer_id string"))
+
+
+def describe_features(stored: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The catalog of described features with a profile of the stored rows.
+
+    Descriptions and kinds come from the stored table's column metadata;
+    row and null counts of every described column come from one aggregation
+    over the table. Columns: name, description, type, version, created_date,
+    row_count, null_count.
+    """
+    described = [f for f in stored.schema.fields if "description" in (f.metadata or {})]
+    meta = stored.sparkSession.createDataFrame(
+        [(f.name, f.metadata["description"], f.metadata.get("type")) for f in described],
+        "name string, description string, type string",
+    )
+    counts = stored.agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.count_if(F.col(f.name).isNull()).alias(f.name) for f in described],
+    )
+    nulls = counts.unpivot(["_rows"], [f.name for f in described], "name", "null_count")
+    versions = catalog.select("name", "version", "created_date")
+    return (
+        meta.join(versions, "name", "left")
+        .join(nulls, "name", "left")
+        .select(
+            "name", "description", "type", "version", "created_date",
+            F.col("_rows").cast("long").alias("row_count"), F.col("null_count").cast("long"),
+        )
+    )

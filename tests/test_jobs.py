@@ -65,3 +65,14 @@ def test_feature_table_is_replaced_whole(spark, small_dir, scratch):
     with pytest.raises(ValueError):
         feature_store.write_feature_table(job.features(), job.store)
     assert feature_store.read_catalog(spark, job.store).count() == 9
+
+
+def test_feature_catalog_reads_metadata_back(spark, small_dir, scratch):
+    job = RetentionJob(spark, scratch, "test_job")
+    src = _sources(spark, small_dir)
+    stored = job.build_features(src["customers"], src["transactions"], src["tickets"])
+    rows = {r.name: r for r in feature_store.describe_features(stored, feature_store.read_catalog(spark, job.store)).collect()}
+    assert set(rows) == set(feature_store.FEATURE_CATALOG)
+    assert rows["is_high_value"].type == "binary" and rows["age"].description == "Customer age"
+    assert all(r.version == "1.0" and r.row_count == stored.count() for r in rows.values())
+    assert rows["customer_id"].null_count == 0
