@@ -79,7 +79,17 @@ def write_feature_table(features: DataFrame, root: str, created: dt.datetime | N
 
 
 def read_feature_table(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(CUSTOMER_FEATURES).parquet(table_dir(root))
+    """The stored feature table, with its column descriptions.
+
+    Read with the stored schema (which carries the column metadata) and
+    checked against the declared one, so a drifted table fails here.
+    """
+    stored = spark.read.parquet(table_dir(root))
+    found = {f.name: f.dataType for f in stored.schema.fields}
+    wrong = [f.name for f in CUSTOMER_FEATURES.fields if found.get(f.name) != f.dataType]
+    if wrong:
+        raise ValueError(f"stored feature table does not match the declared schema: {wrong}")
+    return stored.select(*FEATURE_COLUMNS)
 
 
 def read_catalog(spark: SparkSession, root: str) -> DataFrame:
