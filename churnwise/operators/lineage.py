@@ -133,3 +133,12 @@ def current_versions(manifest: DataFrame) -> DataFrame:
     return manifest.groupBy("job_name").agg(
         F.max_by("version_id", "version_seq").alias("current_version_id")
     )
+
+
+def manifest_files(manifest: DataFrame) -> DataFrame:
+    """One row per manifest entry and listed file, in list order:
+    (version_seq, job_name, version_id, file_position, type, path, size)."""
+    return manifest.select(
+        "version_seq", "job_name", "version_id",
+        F.posexplode("files").alias("file_position", "f"),
+    ).select("version_seq", "job_name", "version_id", "file_position", "f.type", "f.path", "f.size")
