@@ -108,12 +108,14 @@ def apply_label_codes(
     """Add ``<column>_encoded`` for each column; null and unknown values give
     null. Each dictionary is joined with a size check before broadcasting."""
     out = rows
+    entries = dictionary.count()
     for c in columns:
         codes = dictionary.where(F.col("column_name") == c).select(
             F.col("value").alias(f"_{c}_value"), F.col("code").alias(f"{c}_encoded")
         )
         out = join_small(
-            out, codes, F.col(c) == F.col(f"_{c}_value"), "left", max_rows=broadcast_rows
+            out, codes, F.col(c) == F.col(f"_{c}_value"), "left",
+            max_rows=broadcast_rows, known_rows=entries,
         ).drop(f"_{c}_value")
     return out
 

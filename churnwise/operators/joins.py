@@ -21,9 +21,12 @@ def join_small(
     on: str | list[str] | Column,
     how: str = "inner",
     max_rows: int = DEFAULT_BROADCAST_ROWS,
+    known_rows: int | None = None,
 ) -> DataFrame:
     """Join ``right`` onto ``left``, broadcasting ``right`` only when it holds
-    at most ``max_rows`` rows."""
-    if right.count() <= max_rows:
+    at most ``max_rows`` rows. ``known_rows`` is an upper bound on its size
+    that is already known, which saves counting it."""
+    rows = right.count() if known_rows is None else known_rows
+    if rows <= max_rows:
         right = F.broadcast(right)
     return left.join(right, on, how)
