@@ -14,9 +14,9 @@ from pyspark.sql import types as T
 from churnwise.operators import cleaning, evaluation, modeling
 from churnwise.operators.features import FeatureBuild, build_customer_features
 from churnwise.plans import sql_parts as q
-from churnwise.plans import training
+from churnwise.plans import model_registry, training
 from churnwise.session import new_work_dir
-from churnwise.sources import csv_io
+from churnwise.sources import csv_io, feature_store
 from churnwise.sources.schemas import MODEL_FEATURES, SCORES
 
 SCORE_COLUMNS = T.StructType(SCORES.fields[:3])
@@ -165,9 +165,17 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_score(spark: SparkSession, data_dir: str, keys=None) -> DataFrame:
     """Every stored customer (or ``keys``) scored with the saved best model,
-    written as a headed CSV and read back."""
-    build, _ = fitted(spark, data_dir)
-    root = _saved_root(spark, data_dir)
-    saved = training.load_artifacts(spark, root)
-    folder = csv_io.export_csv(training.score(build.features, saved, keys), f"{root}/exports", "scores")
+    written as a headed CSV and read back. Uses the models a training job
+    saved for this input folder; trains and saves them only if none are."""
+    run = model_registry.recall(spark, data_dir)
+    if run is None:
+        build, _ = fitted(spark, data_dir)
+        root = _saved_root(spark, data_dir)
+        store = f"{root}/feature_store"
+        feature_store.write_feature_table(build.features, store)
+        run = model_registry.SavedRun(root, store)
+        model_registry.remember(spark, data_dir, run.models, run.feature_store)
+    saved = training.load_artifacts(spark, run.models)
+    stored = feature_store.read_feature_table(spark, run.feature_store)
+    folder = csv_io.export_csv(training.score(stored, saved, keys), f"{run.models}/exports", "scores")
     return csv_io.read_csv(spark, folder, SCORE_COLUMNS)
