@@ -68,9 +68,23 @@ def train_models(
     num_trees: int = 100,
     seed: int = modeling.SPLIT_SEED,
     c: float = 1.0,
+    fit_scaler_on: str = "all",
 ) -> TrainedModels:
-    scaled, stats = model_matrix(features)
+    """Split, scale and fit both models.
+
+    ``fit_scaler_on`` is "all" (scaler statistics over every customer, the
+    default) or "train" (over training customers only, so no statistic of
+    the test rows reaches the models).
+    """
     split = modeling.stratified_split(features.select("customer_id", modeling.LABEL), seed=seed)
+    matrix = modeling.select_model_features(features)
+    if fit_scaler_on == "train":
+        stats = modeling.fit_scaler(matrix.join(split.where(F.col("split") == "train"), "customer_id", "left_semi"))
+    elif fit_scaler_on == "all":
+        stats = modeling.fit_scaler(matrix)
+    else:
+        raise ValueError(f"fit_scaler_on must be 'all' or 'train', not {fit_scaler_on!r}")
+    scaled = modeling.apply_scaler(matrix, stats)
     data = scaled.join(split.select("customer_id", "split"), "customer_id").checkpoint(eager=True)
     train = data.where(F.col("split") == "train").drop("split")
     test = data.where(F.col("split") == "test").drop("split").cache()

@@ -97,3 +97,13 @@ def test_saved_models_score_identically_and_subset_equals_full(spark, fitted, sc
     subset = {r.customer_id: r.churn_probability for r in training.score(build.features, saved, some).collect()}
     assert subset == {r.customer_id: r.churn_probability for r in full if r.customer_id in subset}
     assert len(subset) == 5
+
+
+def test_scaler_can_be_fitted_on_training_rows_only(spark, fitted):
+    build, trained = fitted
+    train_only = training.train_models(build.features, num_trees=5, max_depth=3, fit_scaler_on="train")
+    train_ids = trained.split.where("split = 'train'").select("customer_id")
+    matrix = modeling.select_model_features(build.features).join(train_ids, "customer_id", "left_semi")
+    expected = modeling.fit_scaler(matrix)
+    assert train_only.scaler.means["income"] == pytest.approx(expected.means["income"])
+    assert train_only.scaler.means["income"] != pytest.approx(trained.scaler.means["income"])
