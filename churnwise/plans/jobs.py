@@ -31,7 +31,6 @@ from churnwise.plans.history_queries import run_summary_rows
 from churnwise.sources import csv_io, feature_store, snapshots
 from churnwise.sources.event_log import EventLog, manifest_table
 from churnwise.sources.schemas import QUALITY_REPORT, SCORES
-from churnwise.sources.tables import latest_snapshot
 
 log = logging.getLogger("churnwise")
 
@@ -225,13 +224,11 @@ def daily_run(
     """Ingest -> validate -> features -> train -> score; versioning and
     monitoring run even when an earlier stage failed. Returns the run's
     stage events."""
+    snapshot_id = snapshot_id or _stamp()
     try:
         job.ingest(sources, snapshot_id)
-        landed = snapshots.read_snapshot(spark, job.landing, "customers", snapshot_id) if snapshot_id else None
-        customers = landed if landed is not None else latest_snapshot(
-            snapshots.read_snapshot(spark, job.landing, "customers")
-        )
-        job.validate(customers.select(*[c for c in customers.columns if c != "seq"]), raise_on_failure=strict_quality)
+        customers = snapshots.read_snapshot(spark, job.landing, "customers", snapshot_id)
+        job.validate(customers.drop("seq"), raise_on_failure=strict_quality)
         job.build_features(
             customers,
             snapshots.read_snapshot(spark, job.landing, "transactions", snapshot_id),

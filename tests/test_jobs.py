@@ -76,3 +76,32 @@ def test_feature_catalog_reads_metadata_back(spark, small_dir, scratch):
     assert rows["is_high_value"].type == "binary" and rows["age"].description == "Customer age"
     assert all(r.version == "1.0" and r.row_count == stored.count() for r in rows.values())
     assert rows["customer_id"].null_count == 0
+
+
+def test_daily_run_end_to_end_past_the_gate(spark, small_dir, scratch):
+    from churnwise.plans.jobs import daily_run
+
+    job = RetentionJob(spark, scratch, "test_job")
+    requests = read_table(spark, small_dir, "scoring_requests")
+    events = daily_run(spark, job, _sources(spark, small_dir), requests, strict_quality=False).collect()
+    assert [e.stage for e in events] == [
+        "ingest", "validate", "prepare", "prepare_train", "inference", "versioning", "monitoring",
+    ]
+    assert all(e.status == "success" for e in events)
+    scored = int(events[4].additional_info["customers_scored"])
+    assert scored == feature_store.lookup(job.features(), requests).count() > 0
+    training_payload = events[3].additional_info
+    assert training_payload["best_model"] in ("logistic_regression", "random_forest")
+    assert job.manifest.read().count() == 1
+
+
+def test_daily_run_stops_at_a_failing_gate_but_still_reports(spark, small_dir, scratch):
+    from churnwise.plans.jobs import daily_run
+
+    job = RetentionJob(spark, scratch, "test_job")
+    sources = _sources(spark, small_dir)
+    sources["customers"] = sources["customers"].withColumn("income", F.lit(-5).cast("long"))
+    events = daily_run(spark, job, sources, read_table(spark, small_dir, "scoring_requests")).collect()
+    assert [(e.stage, e.status) for e in events] == [
+        ("ingest", "success"), ("validate", "failed"), ("versioning", "success"), ("monitoring", "success"),
+    ]
