@@ -1,4 +1,4 @@
-"""Shared pieces of the reference SQL that states, in plain SQL over the input
+"""Shared pieces of the SQL that states, in plain SQL over the input
 tables, what several queries return. The tests run it on DuckDB and compare.
 """
 
