@@ -43,3 +43,18 @@ def test_features_ignore_partition_count(spark, data_root):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert_same_rows(feature_queries.customer_features(spark, data_dir), few, key=["customer_id"], rel=1e-9)
+
+
+def test_current_snapshot_prunes_landed_partitions(spark, small_dir, scratch):
+    from churnwise.plans.jobs import RetentionJob
+    from churnwise.sources import snapshots
+    from churnwise.sources.tables import latest_snapshot, read_current_customers
+
+    job = RetentionJob(spark, scratch, "test_job")
+    customers = read_current_customers(spark, small_dir)
+    for snapshot_id in ("20260401_000000", "20260501_000000"):
+        snapshots.land(customers, job.landing, "customers", snapshot_id)
+    current = latest_snapshot(snapshots.read_snapshot(spark, job.landing, "customers"))
+    plan = _plan(current)
+    assert "PartitionFilters: [isnotnull(snapshot_id" in plan and "20260501_000000" in plan
+    assert current.count() == customers.count()
