@@ -15,7 +15,7 @@ from churnwise.operators import cleaning, evaluation, modeling
 from churnwise.operators.features import FeatureBuild, build_customer_features
 from churnwise.plans import sql_parts as q
 from churnwise.plans import model_registry, training
-from churnwise.session import new_work_dir
+from churnwise.session import new_work_dir, storage_root
 from churnwise.sources import csv_io, feature_store
 from churnwise.sources.schemas import MODEL_FEATURES, SCORES
 
@@ -39,6 +39,7 @@ def fitted(spark: SparkSession, data_dir: str, max_depth: int = DEFAULT_MAX_DEPT
     """(FeatureBuild, TrainedModels) for ``data_dir``, trained once per application."""
     key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), max_depth)
     if key not in _fitted:
+        storage_root(spark)
         build = feature_build(spark, data_dir)
         features = build.features.checkpoint(eager=True)
         build.features = features

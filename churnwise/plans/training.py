@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.operators import evaluation, modeling
+from churnwise.session import storage_root
 from churnwise.sources.feature_store import lookup
 from churnwise.sources.schemas import MODEL_FEATURES
 
@@ -76,6 +77,7 @@ def train_models(
     default) or "train" (over training customers only, so no statistic of
     the test rows reaches the models).
     """
+    storage_root(features.sparkSession)
     split = modeling.stratified_split(features.select("customer_id", modeling.LABEL), seed=seed)
     matrix = modeling.select_model_features(features)
     if fit_scaler_on == "train":
