@@ -96,11 +96,14 @@ def exact_quantiles(
         for idx, t in enumerate(active):
             v = F.col(t.column)
             width = (t.hi - t.lo) / buckets
-            local = t.count <= local_limit or not (width > 0.0 and math.isfinite(width))
-            if local:
+            if t.count <= local_limit:
                 key = v
-            else:
+            elif width > 0.0 and math.isfinite(width):
                 key = F.least(F.floor((v - F.lit(t.lo)) / F.lit(width)), F.lit(buckets - 1)).cast("double")
+            else:
+                # Infinite or vanishing width: split off both ends, so the
+                # next pass sees a finite interior range.
+                key = F.when(v == F.lit(t.lo), F.lit(-1.0)).when(v == F.lit(t.hi), F.lit(float(buckets))).otherwise(F.lit(0.0))
             entries.append(
                 F.when(v.between(F.lit(t.lo), F.lit(t.hi)),
                        F.struct(F.lit(idx).alias("t"), key.alias("b"), v.alias("v")))

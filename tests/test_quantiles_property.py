@@ -33,3 +33,14 @@ def test_approximate_quantile_rank_bound(spark):
     got = approx_quantiles(df, {"x": [0.8]})[("x", 0.8)]
     rank = sum(1 for v in xs if v <= got)
     assert abs(rank - 0.8 * len(xs)) <= 0.001 * len(xs) + 1
+
+
+def test_infinite_values_stay_bounded(spark):
+    xs = [float("-inf")] * 3 + [float(v) for v in range(1, 50)] + [float("inf")] * 2
+    df = spark.createDataFrame([(v,) for v in xs], "x double")
+    for p in (0.0, 0.03, 0.5, 0.96, 1.0):
+        got = exact_quantiles(df, {"x": [p]}, buckets=4, local_limit=3)[("x", p)]
+        expected = float(np.quantile(np.array(xs), p, method="lower"))
+        h = p * (len(xs) - 1)
+        if h == int(h):
+            assert got == expected
