@@ -13,16 +13,16 @@ from pyspark.sql import types as T
 
 from churnwise.operators import cleaning, evaluation, modeling
 from churnwise.operators.features import FeatureBuild, build_customer_features
-from churnwise.plans import sql_parts as q
 from churnwise.plans import model_registry, training
+from churnwise.plans import sql_parts as q
 from churnwise.session import new_work_dir, storage_root
 from churnwise.sources import csv_io, feature_store
 from churnwise.sources.schemas import MODEL_FEATURES, SCORES
-
-SCORE_COLUMNS = T.StructType(SCORES.fields[:3])
 from churnwise.sources.tables import read_current_customers, read_table
 
 DEFAULT_MAX_DEPTH = 10
+# customer_id, churn_probability, prediction
+SCORE_COLUMNS = T.StructType(SCORES.fields[:3])
 _fitted: dict[tuple, tuple[FeatureBuild, training.TrainedModels]] = {}
 
 
