@@ -27,6 +27,10 @@ TYPE_EXPECTATIONS = (
 AGE_VALID_RANGE = (18, 100)
 INTEGRAL_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 STRING_TYPES = (T.StringType, T.CharType, T.VarcharType)
+FACT_PROFILE_SCHEMA = (
+    "table_name string, row_count long, repeated_id_rows long, null_key_rows long, "
+    "bad_date_rows long, orphan_rows long"
+)
 
 
 class QualityGateError(RuntimeError):
@@ -151,7 +155,8 @@ def fact_profile(
     Rows are first counted per customer key (combined map-side), so the
     orphan test joins one row per key against the snapshot keys instead of
     every fact row -- a key holding a large share of the rows does not skew
-    the join.
+    the join. The two one-row aggregates (per-key totals, distinct ids) are
+    read on the driver and combined there.
     """
     bad_date = parse_strict_timestamp(date_column).isNull()
     per_key = facts.groupBy("customer_id").agg(
@@ -159,22 +164,17 @@ def fact_profile(
     )
     known = customer_keys.select("customer_id").distinct().withColumn("_known", F.lit(True))
     marked = per_key.join(known, "customer_id", "left")
-    key_part = marked.agg(
-        F.sum("_rows").alias("row_count"),
-        F.sum(F.when(F.col("customer_id").isNull(), F.col("_rows")).otherwise(0)).alias("null_key_rows"),
-        F.sum("_bad").alias("bad_date_rows"),
-        F.sum(
-            F.when(F.col("customer_id").isNotNull() & F.col("_known").isNull(), F.col("_rows")).otherwise(0)
+    keyed = marked.agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("row_count"),
+        F.coalesce(F.sum(F.when(F.col("customer_id").isNull(), F.col("_rows"))), F.lit(0)).alias("null_key_rows"),
+        F.coalesce(F.sum("_bad"), F.lit(0)).alias("bad_date_rows"),
+        F.coalesce(
+            F.sum(F.when(F.col("customer_id").isNotNull() & F.col("_known").isNull(), F.col("_rows"))), F.lit(0)
         ).alias("orphan_rows"),
-    ).withColumn("_one", F.lit(1))
-    id_part = facts.agg(
-        (F.count(F.lit(1)) - F.count_distinct(F.col(id_column))).alias("repeated_id_rows")
-    ).withColumn("_one", F.lit(1))
-    return key_part.join(id_part, "_one").select(
-        F.lit(table_name).alias("table_name"),
-        F.coalesce(F.col("row_count"), F.lit(0)).cast("long").alias("row_count"),
-        F.col("repeated_id_rows").cast("long"),
-        F.coalesce(F.col("null_key_rows"), F.lit(0)).cast("long").alias("null_key_rows"),
-        F.coalesce(F.col("bad_date_rows"), F.lit(0)).cast("long").alias("bad_date_rows"),
-        F.coalesce(F.col("orphan_rows"), F.lit(0)).cast("long").alias("orphan_rows"),
+    ).first()
+    distinct_ids = facts.agg(F.count_distinct(F.col(id_column)).alias("n")).first()["n"]
+    row = (
+        table_name, keyed["row_count"], keyed["row_count"] - distinct_ids,
+        keyed["null_key_rows"], keyed["bad_date_rows"], keyed["orphan_rows"],
     )
+    return facts.sparkSession.createDataFrame([row], FACT_PROFILE_SCHEMA)

@@ -6,6 +6,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from churnwise.operators import rollups
 from churnwise.plans import feature_queries
 from churnwise.sources.tables import read_table
@@ -58,3 +60,23 @@ def test_current_snapshot_prunes_landed_partitions(spark, small_dir, scratch):
     plan = _plan(current)
     assert "PartitionFilters: [isnotnull(snapshot_id" in plan and "20260501_000000" in plan
     assert current.count() == customers.count()
+
+
+@pytest.mark.parametrize(
+    "query",
+    ["customer_features", "dq_fact_profile", "dq_report", "run_summary", "run_health",
+     "version_summary", "stratified_split", "feature_lookup_plan"],
+)
+def test_no_cross_join_or_python(spark, small_dir, query):
+    from churnwise.plans import history_queries, model_queries, quality_queries
+    from churnwise.sources import feature_store
+
+    if query == "feature_lookup_plan":
+        feats = feature_queries.customer_features(spark, small_dir)
+        df = feature_store.lookup(feats, read_table(spark, small_dir, "scoring_requests"))
+    else:
+        module = next(m for m in (feature_queries, quality_queries, history_queries, model_queries) if hasattr(m, query))
+        df = getattr(module, query)(spark, small_dir)
+    plan = _plan(df)
+    for marker in ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython"):
+        assert marker not in plan
