@@ -28,7 +28,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from llm.corpus import read_table, slice_count
+from llm.corpus import read_table, slice_count, squeeze, unsqueeze
 from llm.hashing import BASE, BASE_INVERSE, mix, powers, prefix_hashes, text_bytes
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -38,7 +38,7 @@ OTHER, LETTER, NUMBER, SPACE = range(4)
 #: What may follow an apostrophe as a token of its own.
 SUFFIXES = ("s", "t", "re", "ve", "m", "ll", "d")
 
-BLOCKS = "block long, doc_ids array<long>, counts array<int>, refs binary, words array<string>"
+BLOCKS = "block long, doc_ids array<long>, counts array<int>, refs binary, words binary"
 
 
 @lru_cache
@@ -99,19 +99,19 @@ def split_block(doc_ids: pa.Array, texts: pa.Array) -> dict:
     rank = np.empty(len(order), np.uint32)
     rank[order] = np.arange(len(order))
     data = raw.tobytes()
-    words = [data[at[i] : at[i + 1]].decode() for i in first[order]]
+    words = [data[at[i] : at[i + 1]] for i in first[order]]
     counts = np.diff(np.searchsorted(at[:-1], offsets))
     name = hashlib.blake2b(data + repr(doc_ids.to_pylist()).encode(), digest_size=8).digest()
     # byte planes compress better than whole numbers
     planes = rank[refs].astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
-    return {"block": int.from_bytes(name, "little", signed=True), "doc_ids": doc_ids.to_pylist(), "counts": counts.tolist(), "refs": planes, "words": words}
+    return {"block": int.from_bytes(name, "little", signed=True), "doc_ids": doc_ids.to_pylist(), "counts": counts.tolist(), "refs": squeeze(planes), "words": pack_words(words)}
 
 
 def arrow_schema(**fields: pa.DataType) -> pa.Schema:
     return pa.schema(list(fields.items()))
 
 
-BLOCK_SCHEMA = arrow_schema(block=pa.int64(), doc_ids=pa.list_(pa.int64()), counts=pa.list_(pa.int32()), refs=pa.binary(), words=pa.list_(pa.string()))
+BLOCK_SCHEMA = arrow_schema(block=pa.int64(), doc_ids=pa.list_(pa.int64()), counts=pa.list_(pa.int32()), refs=pa.binary(), words=pa.binary())
 
 
 def split_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,9 +136,18 @@ def split_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield flush()
 
 
-def word_slices(words: pa.Array, slices: int) -> np.ndarray:
+def pack_words(words: list[bytes]) -> bytes:
+    """Words in one string, each ended by a byte that UTF-8 never uses."""
+    return squeeze(b"".join(w + b"\xff" for w in words))
+
+
+def unpack_words(data: bytes) -> list[bytes]:
+    return unsqueeze(data).split(b"\xff")[:-1]
+
+
+def word_slices(words: list[bytes], slices: int) -> np.ndarray:
     """The hash slice of each word: the same for a word wherever it occurs."""
-    raw, offsets = text_bytes(words)
+    raw, offsets = np.frombuffer(b"".join(words), np.uint8), np.append(0, np.cumsum([len(w) for w in words], dtype=np.int64))
     sums = prefix_hashes(raw.astype(np.uint64) + np.uint64(1), BASE)
     hashes = (sums[offsets[1:]] - sums[offsets[:-1]]) * powers(BASE_INVERSE, len(raw) + 1)[offsets[:-1]]
     return (mix(hashes) % np.uint64(slices)).astype(np.int64)
@@ -189,32 +198,28 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, with_ids: bool = F
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(len(batch)):
-                words = batch["words"][row].values
+            for block, data in zip(batch["block"].to_pylist(), batch["words"].to_pylist()):
+                words = unpack_words(data)
                 part = word_slices(words, slices)
                 order = np.argsort(part, kind="stable")
-                cuts = np.searchsorted(part[order], np.arange(slices + 1))
-                words = words.take(pa.array(order))
-                lists = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), words)
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(slices), pa.int32()), pa.array([batch["block"][row].as_py()] * slices, pa.int64()), lists], ["slice", "block", "words"])
+                cuts = np.searchsorted(part[order], np.arange(slices + 1)).tolist()
+                order = order.tolist()
+                dealt = [(i, pack_words([words[k] for k in order[a:b]])) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
+                yield pa.RecordBatch.from_arrays([pa.array([i for i, _ in dealt], pa.int32()), pa.array([block] * len(dealt), pa.int64()), pa.array([x for _, x in dealt], pa.binary())], ["slice", "block", "words"])
 
     def encode(table: pa.Table) -> pa.Table:
-        words = table["words"].combine_chunks()
-        flat = words.flatten().dictionary_encode()
+        asked = [unpack_words(x) for x in table["words"].to_pylist()]
+        place: dict[bytes, int] = {}
+        refs = [np.array([place.setdefault(w, len(place)) for w in words]) for words in asked]
         encode_word = shared.value.encoder().encode_ordinary
-        ids = [encode_word(word) for word in flat.dictionary.to_pylist()]
+        ids = [encode_word(word.decode()) for word in place]
         lengths = np.array([len(x) for x in ids], np.int64)
         tokens = np.array([i for x in ids for i in x], "<u4")
-        refs = flat.indices.to_numpy()
-        cuts = np.append(0, np.cumsum(np.diff(words.offsets.to_numpy())))
-        out = []
-        for i in range(len(words)):
-            own = refs[cuts[i] : cuts[i + 1]]
-            out.append((lengths[own].astype("<u4").tobytes(), tokens[gather(lengths, own)].tobytes()))
-        return pa.table([table["block"], table["slice"], pa.array([x[0] for x in out], pa.binary()), pa.array([x[1] for x in out], pa.binary())], ["block", "slice", "lengths", "ids"])
+        columns = ([squeeze(lengths[own].astype("<u4").tobytes()) for own in refs], [squeeze(tokens[gather(lengths, own)].tobytes()) for own in refs])
+        return pa.table([table["block"], table["slice"], *(pa.array(x, pa.binary()) for x in columns)], ["block", "slice", "lengths", "ids"])
 
     encoded = (
-        blocks.mapInArrow(deal, "slice int, block long, words array<string>")
+        blocks.mapInArrow(deal, "slice int, block long, words binary")
         .groupBy("slice")
         .applyInArrow(encode, "block long, slice int, lengths binary, ids binary")
         .groupBy("block")
@@ -227,12 +232,12 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, with_ids: bool = F
         widths, table = shared.value.token_bytes()
         for batch in batches:
             for row in batch.to_pylist():
-                part = word_slices(pa.array(row["words"], pa.string()), slices)
+                part = word_slices(unpack_words(row["words"]), slices)
                 place = np.empty(len(part), np.int64)
                 place[np.argsort(part, kind="stable")] = np.arange(len(part))
-                lengths = np.frombuffer(b"".join(x["lengths"] for x in row["parts"]), "<u4").astype(np.int64)
-                tokens = np.frombuffer(b"".join(x["ids"] for x in row["parts"]), "<u4")
-                refs = place[np.frombuffer(row["refs"], np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()]
+                lengths = np.frombuffer(b"".join(unsqueeze(x["lengths"]) for x in row["parts"]), "<u4").astype(np.int64)
+                tokens = np.frombuffer(b"".join(unsqueeze(x["ids"]) for x in row["parts"]), "<u4")
+                refs = place[np.frombuffer(unsqueeze(row["refs"]), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()]
                 ids = tokens[gather(lengths, refs)]
                 ends = np.append(0, np.cumsum(lengths[refs]))[np.append(0, np.cumsum(row["counts"], dtype=np.int64))]
                 decoded = table[gather(widths, ids)]

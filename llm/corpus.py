@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 
 from churnwise.session import new_work_dir
@@ -29,3 +30,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def squeeze(data: bytes) -> bytes:
+    """Packed columns for a shuffle, whose own compression does not shorten frequent bytes."""
+    return zstandard.ZstdCompressor(level=1).compress(data)
+
+
+def unsqueeze(data: bytes) -> bytes:
+    return zstandard.ZstdDecompressor().decompress(data)

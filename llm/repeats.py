@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from llm.corpus import slice_count, stored
+from llm.corpus import slice_count, squeeze, stored, unsqueeze
 from llm.hashing import BASE, BASE_INVERSE, Words, mix, pieces, powers, prefix_hashes, sliding_min, text_bytes
 
 PACKED = "slice int, data binary"
@@ -45,13 +45,14 @@ NOTHING = pa.table({"slice": pa.array([], pa.int32()), "data": pa.array([], pa.b
 
 
 def pack(fields: dict[str, int], **values: np.ndarray) -> bytes:
-    """Records as byte planes, lowest bytes first; the shuffle compresses what is constant."""
-    return b"".join(np.ascontiguousarray(values[f].astype("<i8" if f == "doc" else "<u8")).view(np.uint8).reshape(-1, 8)[:, :n].T.tobytes() for f, n in fields.items())
+    """Records as byte planes, lowest bytes first, which compress well."""
+    return squeeze(b"".join(np.ascontiguousarray(values[f].astype("<i8" if f == "doc" else "<u8")).view(np.uint8).reshape(-1, 8)[:, :n].T.tobytes() for f, n in fields.items()))
 
 
 def unpack(fields: dict[str, int], data: list[bytes]) -> dict[str, np.ndarray]:
     """All records of some packed rows, one array per field."""
     width = sum(fields.values())
+    data = [unsqueeze(x) for x in data]
     counts = [len(x) // width for x in data]
     out = {f: np.zeros((sum(counts), 8), np.uint8) for f in fields}
     start = 0
