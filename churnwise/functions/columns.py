@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 DEFAULT_AS_OF = "2026-05-01 00:00:00"
 
 # Accepted date text: exactly 'YYYY-MM-DD HH:MM:SS' with a 24-hour clock.
-STRICT_DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+STRICT_DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 MICROS_PER_DAY = 86_400_000_000
 

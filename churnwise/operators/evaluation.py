@@ -20,9 +20,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Distinct scores ranked together in one task, and the most buckets used.
+# Distinct scores ranked together in one task.
 SCORES_PER_BUCKET = 100_000
-MAX_AUC_BUCKETS = 4096
 
 
 def _report_entry(label: str, precision: Column, recall: Column, f1: Column, support: Column) -> Column:
@@ -112,7 +111,7 @@ def roc_auc(
         ).first()
         if not stats["P"] or not stats["N"]:
             return None
-        buckets = min(MAX_AUC_BUCKETS, math.ceil(stats["distinct"] / scores_per_bucket))
+        buckets = math.ceil(stats["distinct"] / scores_per_bucket)
         if buckets > 1:
             probs = [i / buckets for i in range(1, buckets)]
             edges = per_score.agg(F.percentile_approx("s", probs, 10 * buckets).alias("e")).first()["e"]

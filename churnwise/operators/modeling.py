@@ -31,8 +31,8 @@ from churnwise.sources.schemas import MODEL_FEATURES
 LABEL = "churn"
 SPLIT_SEED = 42
 TEST_SHARE = 0.2
-# Hex digits of the digest used to spread the split ranking over buckets.
-SPLIT_PREFIX_CHARS = 3
+# Customers that are ranked together, about, when a split is drawn.
+SPLIT_BUCKET_ROWS = 50_000
 MODEL_NAMES = ("logistic_regression", "random_forest")
 DECISION_THRESHOLD = 0.5
 
@@ -72,7 +72,9 @@ def fit_scaler(matrix: DataFrame, columns: Sequence[str] = MODEL_FEATURES) -> Sc
     """One aggregation: mean and population deviation of every column."""
     aggs = []
     for i, c in enumerate(columns):
-        aggs += [F.avg(c).alias(f"m{i}"), F.stddev_pop(c).alias(f"s{i}")]
+        # the deviation of equal values is rounding noise, not 0
+        spread = F.when(F.min(c) < F.max(c), F.stddev_pop(c)).otherwise(0.0)
+        aggs += [F.avg(c).alias(f"m{i}"), spread.alias(f"s{i}")]
     row = matrix.agg(*aggs).first()
     means = {c: row[f"m{i}"] for i, c in enumerate(columns)}
     stds = {c: row[f"s{i}"] for i, c in enumerate(columns)}
@@ -100,10 +102,12 @@ def stratified_split(
     customers: DataFrame,
     seed: int = SPLIT_SEED,
     test_share: float = TEST_SHARE,
-    prefix_chars: int = SPLIT_PREFIX_CHARS,
+    bucket_rows: int = SPLIT_BUCKET_ROWS,
 ) -> DataFrame:
     """(customer_id, churn, split) with 'test' for the first
     floor(test_share * n + 0.5) customers of each class in digest order."""
+    # hex digits of the digest: as many as keep the buckets near bucket_rows
+    prefix_chars = max(1, math.ceil(math.log(max(1, customers.count() / bucket_rows), 16)))
     keyed = customers.select("customer_id", F.col(LABEL).cast("long").alias(LABEL)).withColumn(
         "_h", split_digest(seed)
     ).withColumn("_b", F.substring("_h", 1, prefix_chars))
@@ -135,7 +139,7 @@ def assembler(columns: Sequence[str] = MODEL_FEATURES) -> VectorAssembler:
     return VectorAssembler(inputCols=list(columns), outputCol="features", handleInvalid="keep")
 
 
-def logistic_estimator(n_train: int, c: float = 1.0, tol: float = 1e-10, max_iter: int = 1000) -> LogisticRegression:
+def logistic_estimator(n_train: int, c: float = 1.0, tol: float = 1e-8, max_iter: int = 1000) -> LogisticRegression:
     """L2 logistic regression equal to minimising 0.5|w|^2 + C*sum(loss).
 
     Spark minimises mean(loss) + regParam * 0.5|w|^2, so regParam = 1/(C n).

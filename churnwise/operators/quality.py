@@ -54,26 +54,34 @@ def duplicate_keys(df: DataFrame, key: str = "customer_id") -> DataFrame:
     )
 
 
-def type_check(df: DataFrame, expectations=TYPE_EXPECTATIONS) -> list[tuple[str, str, str, bool]]:
-    """(column_name, expected_type, actual_type, passed) from the schema alone.
-
-    Text passes for string expectations, any integer type for 'bigint'.
-    Nulls never fail; a missing column gives no row.
+def type_check(df: DataFrame, expectations=TYPE_EXPECTATIONS, strict: bool = False) -> list[tuple[str, str, str, bool]]:
+    """(column_name, expected_type, actual_type, passed) from the schema of ``df``.
+
+    Pass a table as it is stored: one read with a declared schema always has
+    the declared types. Text passes for string expectations, any integer type
+    for 'bigint'; a missing column gives no row. Nulls pass, but with
+    ``strict`` an integer column that holds one fails, as it would in tools
+    that have no missing integers.
     """
     fields = {f.name: f.dataType for f in df.schema.fields}
+    holed: set[str] = set()
+    if strict:
+        whole = [name for name, expected in expectations if expected != "string" and name in fields]
+        counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in whole]).first() if whole else {}
+        holed = {c for c in whole if counts[c]}
     rows = []
     for name, expected in expectations:
         if name not in fields:
             continue
         dtype = fields[name]
         wanted = STRING_TYPES if expected == "string" else INTEGRAL_TYPES
-        rows.append((name, expected, dtype.simpleString(), isinstance(dtype, wanted)))
+        rows.append((name, expected, dtype.simpleString(), isinstance(dtype, wanted) and name not in holed))
     return rows
 
 
-def type_check_frame(df: DataFrame, expectations=TYPE_EXPECTATIONS) -> DataFrame:
+def type_check_frame(df: DataFrame, expectations=TYPE_EXPECTATIONS, strict: bool = False) -> DataFrame:
     return df.sparkSession.createDataFrame(
-        type_check(df, expectations),
+        type_check(df, expectations, strict),
         "column_name string, expected_type string, actual_type string, passed boolean",
     )
 
@@ -112,12 +120,15 @@ def quality_report(
     columns: Sequence[str] = CUSTOMER_SOURCE_COLUMNS,
     key: str = "customer_id",
     age_range: tuple[int, int] = AGE_VALID_RANGE,
+    as_stored: DataFrame | None = None,
+    strict_types: bool = False,
 ) -> DataFrame:
     """The 18-row customer report: (check_name, column_name, value, passed, blocking).
 
     Row count, per-column nulls and duplicate keys are informational; type
     and negative-income failures block the run; the age range is reported
-    without blocking.
+    without blocking. Types are those of ``as_stored``, the same table read
+    without a declared schema, if it is given.
     """
     low, high = age_range
     measures = snapshot.agg(
@@ -130,7 +141,7 @@ def quality_report(
     entries = [_report_row("row_count", "", F.col("_rows"), True, False)]
     entries += [_report_row("null_count", c, F.col(f"_null_{c}"), True, False) for c in columns]
     entries.append(_report_row("duplicate_keys", key, F.col("_dups"), True, False))
-    for name, _expected, _actual, ok in type_check(snapshot):
+    for name, _expected, _actual, ok in type_check(snapshot if as_stored is None else as_stored, strict=strict_types):
         entries.append(_report_row("type", name, F.lit(0 if ok else 1), ok, True))
     entries.append(_report_row("non_negative", "income", F.col("_neg_income"), F.col("_neg_income") == 0, True))
     entries.append(_report_row("range", "age", F.col("_bad_age"), F.col("_bad_age") == 0, False))

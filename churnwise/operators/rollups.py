@@ -45,12 +45,11 @@ def first_delivery(rows: DataFrame, key: str, fields: list[str], loaded: str = "
     return picked.select(key, *[F.col(f"_r.{c}").alias(c) for c in others])
 
 
-def distinct_transactions(transactions: DataFrame) -> DataFrame:
-    """One row per transaction_id among rows with a customer, with the parsed
-    transaction time as ``transaction_ts``."""
-    return first_delivery(
-        transactions.where(F.col("customer_id").isNotNull()), "transaction_id", TRANSACTION_FIELDS
-    ).withColumn("transaction_ts", parse_strict_timestamp("transaction_date"))
+def distinct_transactions(transactions: DataFrame, fields: list[str] = TRANSACTION_FIELDS) -> DataFrame:
+    """One row per transaction_id among rows with a customer, with the given
+    fields; a transaction_date is parsed as ``transaction_ts``."""
+    rows = first_delivery(transactions.where(F.col("customer_id").isNotNull()), "transaction_id", fields)
+    return rows.withColumn("transaction_ts", parse_strict_timestamp("transaction_date")) if "transaction_date" in fields else rows
 
 
 def distinct_tickets(tickets: DataFrame) -> DataFrame:
@@ -108,7 +107,13 @@ def recency_from_last(as_of: str | None) -> Column:
 
 def rollup_measure(transactions: DataFrame, measure: str, as_of: str | None = None) -> DataFrame:
     """One transaction measure per customer: (customer_id, measure)."""
-    tx = distinct_transactions(transactions).groupBy("customer_id")
+    # only what the measure needs is read and shuffled
+    field = {
+        "days_since_last_transaction": "transaction_date",
+        "most_frequent_type": "transaction_type",
+        "unique_merchants": "merchant_category",
+    }.get(measure, "amount")
+    tx = distinct_transactions(transactions, ["transaction_id", "customer_id", field]).groupBy("customer_id")
     if measure == "days_since_last_transaction":
         return tx.agg(last_transaction_ts()).select("customer_id", recency_from_last(as_of))
     builders = {

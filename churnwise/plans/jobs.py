@@ -89,6 +89,15 @@ class RetentionJob:
         entry = lineage.new_versions(listing, created, description)
         self.manifest.append(lineage.with_version_seq(entry, self.manifest.read()))
 
+    def record_files(self, landed_files: DataFrame, created_at: str | None = None) -> None:
+        """Add a manifest entry for the newest landed files of every job in a listing."""
+        entries = lineage.new_versions(lineage.latest_files(landed_files), created_at)
+        self.manifest.append(lineage.with_version_seq(entries, self.manifest.read()))
+
+    def import_events(self, events: DataFrame) -> None:
+        """Continue the run log from existing events."""
+        events.write.mode("append").parquet(self.events.path)
+
     def import_manifest(self, versions: DataFrame) -> None:
         """Start the job's manifest from existing entries."""
         self.manifest.replace(versions)
@@ -105,16 +114,18 @@ class RetentionJob:
 
     # --- validation -----------------------------------------------------------------
 
-    def validate(self, snapshot: DataFrame, raise_on_failure: bool = True) -> DataFrame:
+    def validate(self, snapshot: DataFrame, raise_on_failure: bool = True, as_stored: DataFrame | None = None) -> DataFrame:
         """Write the quality report of the current snapshot, then fail on a
-        blocking check."""
+        blocking check. The stage is logged as failed also where the caller
+        wants the report instead of an error."""
         report_path = self.path("reports", f"data_quality_{_stamp()}")
         with self.events.stage("validate") as info:
-            quality.quality_report(snapshot).write.mode("overwrite").parquet(report_path)
+            quality.quality_report(snapshot, as_stored=as_stored).write.mode("overwrite").parquet(report_path)
             report = self.spark.read.schema(QUALITY_REPORT).parquet(report_path)
             failures = quality.blocking_failures(report)
             info["report"] = report_path
             info["blocking_failures"] = len(failures)
+            info["failed"] = bool(failures)
             if failures and raise_on_failure:
                 raise quality.QualityGateError(f"blocking checks failed: {failures}")
         return report
@@ -209,7 +220,20 @@ class RetentionJob:
         return report
 
     def run_summary(self) -> DataFrame:
-        return run_summary_rows(self.events.read(), self.manifest.read())
+        """Write and return the summary record: current version, best model, health."""
+        with self.events.stage("reports") as info:
+            path = self.path("reports", f"run_summary_{_stamp()}")
+            run_summary_rows(self.events.read(), self.manifest.read()).write.mode("overwrite").parquet(path)
+            info["summary"] = path
+        return self.spark.read.parquet(path)
+
+
+class DailyRunError(RuntimeError):
+    """A stage of a daily run failed. ``outcomes`` has what every stage did."""
+
+    def __init__(self, outcomes: list[tuple[str, str, int | None]], cause: Exception):
+        super().__init__(f"daily run failed: {type(cause).__name__}: {cause}")
+        self.outcomes = outcomes
 
 
 def daily_run(
@@ -219,33 +243,55 @@ def daily_run(
     requests: DataFrame,
     snapshot_id: str | None = None,
     as_of: str | None = None,
-    strict_quality: bool = True,
-) -> DataFrame:
-    """Ingest -> validate -> features -> train -> score; versioning and
-    monitoring run even when an earlier stage failed. Returns the run's
-    stage events."""
+    landed_files: DataFrame | None = None,
+) -> list[tuple[str, str, int | None]]:
+    """All stages of one day in order: (stage, status, row_count) for each.
+
+    A stage is skipped once an earlier one has failed, but versioning and
+    monitoring always run, and a failed versioning stops nothing. A run with a
+    failed stage then raises DailyRunError from the first cause. Files listed
+    in ``landed_files`` get manifest entries of their own.
+    """
     snapshot_id = snapshot_id or _stamp()
-    try:
-        job.ingest(sources, snapshot_id)
-        customers = snapshots.read_snapshot(spark, job.landing, "customers", snapshot_id)
-        job.validate(customers.drop("seq"), raise_on_failure=strict_quality)
-        job.build_features(
-            customers,
-            snapshots.read_snapshot(spark, job.landing, "transactions", snapshot_id),
-            snapshots.read_snapshot(spark, job.landing, "tickets", snapshot_id),
-            as_of,
-        )
+    landed = lambda dataset: snapshots.read_snapshot(spark, job.landing, dataset, snapshot_id)
+
+    def ingest() -> int:
+        return sum(r["row_count"] for r in job.ingest(sources, snapshot_id).collect())
+
+    def versioning() -> int:
+        if landed_files is not None:
+            job.record_files(landed_files, as_of)
+        job.versioning_report()
+        return job.manifest.read().count()
+
+    def prepare_train() -> int:
+        rows = job.build_features(landed("customers"), landed("transactions"), landed("tickets"), as_of).count()
         job.train()
-        job.score(requests)
-    except Exception as exc:
-        log.error("daily run stopped: %s", exc)
-    finally:
-        try:
-            job.versioning_report()
-        except Exception as exc:
-            log.error("versioning failed: %s", exc)
+        return rows
+
+    stages = {
+        "ingest": ingest,
+        "versioning": versioning,
+        "validate": lambda: job.validate(landed("customers").drop("seq")).count(),
+        "prepare_train": prepare_train,
+        "inference": lambda: job.score(requests).count(),
+        "reports": lambda: job.run_summary().count(),
+        "monitoring": lambda: job.monitoring_report().count(),
+    }
+    outcomes: list[tuple[str, str, int | None]] = []
+    causes: list[Exception] = []
+    stopped = False
+    for stage, work in stages.items():
+        if stopped and stage not in ("versioning", "monitoring"):
+            outcomes.append((stage, "skipped", None))
+            continue
         try:
-            job.monitoring_report()
+            outcomes.append((stage, "success", work()))
         except Exception as exc:
-            log.error("monitoring failed: %s", exc)
-    return job.events.read().where(F.col("run_id") == job.events.run_id).orderBy("seq")
+            log.error("%s failed: %s", stage, exc)
+            outcomes.append((stage, "failed", None))
+            causes.append(exc)
+            stopped = stopped or stage != "versioning"
+    if causes:
+        raise DailyRunError(outcomes, causes[0]) from causes[0]
+    return outcomes

@@ -7,7 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from churnwise.operators import quality
 from churnwise.plans import sql_parts as q
 from churnwise.sources.schemas import CUSTOMER_SOURCE_COLUMNS
-from churnwise.sources.tables import read_current_customers, read_table
+from churnwise.sources.tables import latest_snapshot, read_current_customers, read_table, table_path
+
+
+def stored_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current snapshot with the columns and types that its files have."""
+    return latest_snapshot(spark.read.parquet(table_path(data_dir, "customer_accounts")))
 
 
 def dq_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +42,7 @@ SELECT count(*) - (SELECT count(*) FROM (SELECT DISTINCT customer_id FROM cur))
 
 
 def dq_type_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.type_check_frame(read_current_customers(spark, data_dir))
+    return quality.type_check_frame(stored_customers(spark, data_dir))
 
 
 DQ_TYPE_CHECK_SQL = """
@@ -70,7 +75,7 @@ SELECT min(age) AS min_age, max(age) AS max_age,
 
 
 def dq_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.quality_report(read_current_customers(spark, data_dir))
+    return quality.quality_report(read_current_customers(spark, data_dir), as_stored=stored_customers(spark, data_dir))
 
 
 DQ_REPORT_SQL = f"""

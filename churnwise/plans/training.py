@@ -29,20 +29,12 @@ from churnwise.sources.schemas import MODEL_FEATURES
 
 
 LR_ROWS_PER_TASK = 500_000
-FOREST_ROWS_PER_TASK = 1_000
 
 
-def _partitions(rows: int, rows_per_task: int, parallelism: int) -> int:
-    return max(1, min(parallelism, math.ceil(rows / rows_per_task)))
-
-
-def sized(df: DataFrame, partitions: int) -> DataFrame:
-    """``df`` with ``partitions`` partitions: merged without a shuffle when
-    it has more, redistributed when it has fewer."""
-    current = df.rdd.getNumPartitions()
-    if current == partitions:
-        return df
-    return df.coalesce(partitions) if current > partitions else df.repartition(partitions)
+def dealt(df: DataFrame, partitions: int) -> DataFrame:
+    """``df`` in ``partitions`` partitions whose rows and their order follow
+    from the customer ids alone, so that a seed draws the same rows on any cluster."""
+    return df.repartition(partitions, "customer_id").sortWithinPartitions("customer_id")
 
 
 @dataclass
@@ -91,12 +83,11 @@ def train_models(
     train = data.where(F.col("split") == "train").drop("split")
     test = data.where(F.col("split") == "test").drop("split").cache()
     n_train, n_test = train.count(), test.count()
-    parallelism = features.sparkSession.sparkContext.defaultParallelism
     # One gradient pass per iteration: few large tasks keep the per-iteration
     # overhead low. Forest levels aggregate histograms for many trees per
-    # row: spread them over the cores.
-    lr_rows = sized(train, _partitions(n_train, LR_ROWS_PER_TASK, parallelism)).cache()
-    rf_rows = sized(train, _partitions(n_train, FOREST_ROWS_PER_TASK, parallelism)).cache()
+    # row: their tasks grow in number and in size with the rows.
+    lr_rows = dealt(train, math.ceil((n_train + 1) / LR_ROWS_PER_TASK)).cache()
+    rf_rows = dealt(train, math.ceil(math.sqrt(n_train + 1) / 10)).cache()
     models = {
         "logistic_regression": modeling.fit_pipeline(lr_rows, modeling.logistic_estimator(n_train, c)),
         "random_forest": modeling.fit_pipeline(

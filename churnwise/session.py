@@ -12,7 +12,6 @@ import os
 import tempfile
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -90,26 +89,25 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{storage_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme, for APIs that only take plain local paths."""
-    if path.startswith("file:"):
-        stripped = path[len("file:"):]
-        while stripped.startswith("//"):
-            stripped = stripped[1:]
-        return stripped
-    return path
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as an object of it."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()), found
 
 
-def is_local_filesystem(path: str) -> bool:
-    return path.startswith("file:") or path.startswith("/") or "://" not in path
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any storage that the session can read."""
+    fs, found = hadoop_path(spark, path)
+    return fs.exists(found)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, through the Hadoop filesystem of the session."""
-    if is_local_filesystem(path):
-        return os.path.exists(local_path(path))
-    try:
-        spark.read.format("binaryFile").load(path).select("path").limit(1).collect()
-    except AnalysisException:
-        return False
-    return True
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder; none if it does not exist."""
+    fs, found = hadoop_path(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(found)) if fs.exists(found) else []
+
+
+def table_state(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Size and last change of a table's files: differs once new data has landed."""
+    fs, found = hadoop_path(spark, path)
+    return fs.getContentSummary(found).getLength(), fs.getFileStatus(found).getModificationTime()

@@ -1,7 +1,7 @@
 """The stored feature table, its catalog, and key lookups.
 
-The table lives under one folder as Parquet and is replaced whole on every
-write. Column descriptions ride along as column metadata (which Parquet
+The table lives under one folder as Parquet; every write publishes a new
+generation of it. Column descriptions ride along as column metadata (which Parquet
 keeps) and are also written as a small catalog table next to it.
 """
 
@@ -13,26 +13,24 @@ from typing import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnwise.sources.event_log import GenerationalTable
 from churnwise.sources.schemas import CUSTOMER_FEATURES, FEATURE_COLUMNS
 
 CATALOG_VERSION = "1.0"
 
-# Described features: name -> (description, kind).
+# What each described column means here, its unit, and what missing data becomes: name -> (text, kind).
 FEATURE_CATALOG = {
-    "customer_id": ("Unique customer identifier", "categorical"),
-    "age": ("Customer age", "numerical"),
-    "income": ("Annual income", "numerical"),
-    "tenure_months": ("Months as customer", "numerical"),
-    "total_amount": ("Total transaction amount", "numerical"),
-    "transaction_count": ("Number of transactions", "numerical"),
-    "avg_satisfaction": ("Average satisfaction score", "numerical"),
-    "is_high_value": ("High value customer flag", "binary"),
-    "has_complaints": ("Has support tickets", "binary"),
+    "customer_id": ("Key of the account; one row per key", "categorical"),
+    "age": ("Years at the snapshot, held within 18 to 100; the median if unknown", "numerical"),
+    "income": ("Yearly income in account currency; the median if unknown", "numerical"),
+    "tenure_months": ("Whole months from sign-up to the snapshot", "numerical"),
+    "total_amount": ("Sum of all transactions, refunds deducted; 0 without any", "numerical"),
+    "transaction_count": ("Transactions counted once per record id; 0 without any", "numerical"),
+    "avg_satisfaction": ("Mean ticket rating from 1 to 5; 0 without a rated ticket", "numerical"),
+    "is_high_value": ("1 if total_amount lies above the 80th percentile of all customers", "binary"),
+    "has_complaints": ("1 if the customer ever opened a ticket", "binary"),
 }
 
-# Above this many keys a lookup joins against a key table instead of an IN list.
-IN_LIST_LIMIT = 1000
-
 
 def table_dir(root: str) -> str:
     return f"{root.rstrip('/')}/customer_features"
@@ -59,23 +57,21 @@ def catalog_frame(spark: SparkSession, created: dt.datetime | None = None) -> Da
     )
 
 
-def _reads_from(df: DataFrame, target: str) -> bool:
-    target = target.rstrip("/")
-    return any(target in f for f in df.inputFiles())
+def feature_table(spark: SparkSession, root: str) -> GenerationalTable:
+    return GenerationalTable(spark, table_dir(root), CUSTOMER_FEATURES)
 
 
 def write_feature_table(features: DataFrame, root: str, created: dt.datetime | None = None) -> str:
     """Replace the feature table (and its catalog) under ``root``.
 
-    Refuses to overwrite the folder the same plan reads from, which would
-    delete the input half-way through the write.
+    The rows become a new generation, which readers see once it is complete,
+    so ``features`` may be read from the table itself.
     """
-    path = table_dir(root)
-    if _reads_from(features, path):
-        raise ValueError(f"the feature rows are read from {path}; write them somewhere else first")
-    with_descriptions(features.select(*FEATURE_COLUMNS)).write.mode("overwrite").parquet(path)
-    catalog_frame(features.sparkSession, created).coalesce(1).write.mode("overwrite").parquet(catalog_dir(root))
-    return path
+    spark = features.sparkSession
+    table = feature_table(spark, root)
+    table.replace(with_descriptions(features.select(*FEATURE_COLUMNS)))
+    catalog_frame(spark, created).coalesce(1).write.mode("overwrite").parquet(catalog_dir(root))
+    return table.current_path()
 
 
 def read_feature_table(spark: SparkSession, root: str) -> DataFrame:
@@ -84,7 +80,10 @@ def read_feature_table(spark: SparkSession, root: str) -> DataFrame:
     Read with the stored schema (which carries the column metadata) and
     checked against the declared one, so a drifted table fails here.
     """
-    stored = spark.read.parquet(table_dir(root))
+    path = feature_table(spark, root).current_path()
+    if path is None:
+        raise FileNotFoundError(f"no feature table has been written under {root}")
+    stored = spark.read.parquet(path)
     found = {f.name: f.dataType for f in stored.schema.fields}
     wrong = [f.name for f in CUSTOMER_FEATURES.fields if found.get(f.name) != f.dataType]
     if wrong:
@@ -99,26 +98,19 @@ def read_catalog(spark: SparkSession, root: str) -> DataFrame:
 def lookup(features: DataFrame, keys: Iterable[str] | DataFrame | None) -> DataFrame:
     """Feature rows whose customer_id equals a requested key exactly.
 
-    ``keys`` may be a list (an empty one means every row) or a DataFrame with
-    a ``customer_id`` column. Repeated, null and unknown keys add nothing: a
+    ``keys`` may be a list or a DataFrame with a ``customer_id`` column; an
+    empty one means every row. Repeated, null and unknown keys add nothing: a
     key table is reduced to its distinct keys before a semi join, so a key
     requested very often does not skew the join.
     """
     if keys is None:
         return features
-    if isinstance(keys, DataFrame):
-        wanted = keys.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
-        return features.join(wanted, "customer_id", "left_semi")
-    requested = list(keys)
-    if not requested:
+    if not isinstance(keys, DataFrame):
+        keys = features.sparkSession.createDataFrame([(k,) for k in keys], "customer_id string")
+    if keys.isEmpty():
         return features
-    key_list = sorted({k for k in requested if k is not None})
-    if not key_list:
-        return features.where(F.lit(False))
-    if len(key_list) <= IN_LIST_LIMIT:
-        return features.where(F.col("customer_id").isin(key_list))
-    spark = features.sparkSession
-    return lookup(features, spark.createDataFrame([(k,) for k in key_list], "customer_id string"))
+    wanted = keys.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
+    return features.join(wanted, "customer_id", "left_semi")
 
 
 def describe_features(stored: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -62,8 +62,8 @@ def test_feature_table_is_replaced_whole(spark, small_dir, scratch):
     stored = job.build_features(src["customers"], src["transactions"], src["tickets"]).count()
     job.build_features(src["customers"], src["transactions"], src["tickets"])
     assert job.features().count() == stored
-    with pytest.raises(ValueError):
-        feature_store.write_feature_table(job.features(), job.store)
+    feature_store.write_feature_table(job.features(), job.store)  # from itself
+    assert job.features().count() == stored
     assert feature_store.read_catalog(spark, job.store).count() == 9
 
 
@@ -73,35 +73,32 @@ def test_feature_catalog_reads_metadata_back(spark, small_dir, scratch):
     stored = job.build_features(src["customers"], src["transactions"], src["tickets"])
     rows = {r.name: r for r in feature_store.describe_features(stored, feature_store.read_catalog(spark, job.store)).collect()}
     assert set(rows) == set(feature_store.FEATURE_CATALOG)
-    assert rows["is_high_value"].type == "binary" and rows["age"].description == "Customer age"
+    assert rows["is_high_value"].type == "binary" and rows["age"].description.startswith("Years at")
     assert all(r.version == "1.0" and r.row_count == stored.count() for r in rows.values())
     assert rows["customer_id"].null_count == 0
 
 
-def test_daily_run_end_to_end_past_the_gate(spark, small_dir, scratch):
-    from churnwise.plans.jobs import daily_run
+def test_daily_run_stops_at_the_gate_and_passes_with_the_correction(spark, small_dir):
+    from churnwise.plans.job_queries import daily_retention_run
+    from churnwise.sources.tables import read_current_customers
 
-    job = RetentionJob(spark, scratch, "test_job")
-    requests = read_table(spark, small_dir, "scoring_requests")
-    events = daily_run(spark, job, _sources(spark, small_dir), requests, strict_quality=False).collect()
-    assert [e.stage for e in events] == [
-        "ingest", "validate", "prepare", "prepare_train", "inference", "versioning", "monitoring",
-    ]
-    assert all(e.status == "success" for e in events)
-    scored = int(events[4].additional_info["customers_scored"])
-    assert scored == feature_store.lookup(job.features(), requests).count() > 0
-    training_payload = events[3].additional_info
-    assert training_payload["best_model"] in ("logistic_regression", "random_forest")
-    assert job.manifest.read().count() == 1
-
-
-def test_daily_run_stops_at_a_failing_gate_but_still_reports(spark, small_dir, scratch):
-    from churnwise.plans.jobs import daily_run
+    rows = {(r.run_no, r.stage): r for r in daily_retention_run(spark, small_dir).collect()}
+    negative = read_current_customers(spark, small_dir).where("income < 0").count()
+    later = ["failed", "skipped", "skipped", "skipped"] if negative else ["success"] * 4
+    assert [r.status for (run, _), r in rows.items() if run == 1] == ["success", "success", *later, "success"]
+    assert {r.status for (run, _), r in rows.items() if run == 2} == {"success"}
+    assert rows[2, "validate"].row_count == 18 and rows[2, "inference"].row_count > 0
+
+
+def test_failed_stage_ends_the_run_with_its_cause(spark, small_dir, scratch):
+    from churnwise.operators.quality import QualityGateError
+    from churnwise.plans.jobs import DailyRunError, daily_run
 
     job = RetentionJob(spark, scratch, "test_job")
     sources = _sources(spark, small_dir)
-    sources["customers"] = sources["customers"].withColumn("income", F.lit(-5).cast("long"))
-    events = daily_run(spark, job, sources, read_table(spark, small_dir, "scoring_requests")).collect()
-    assert [(e.stage, e.status) for e in events] == [
-        ("ingest", "success"), ("validate", "failed"), ("versioning", "success"), ("monitoring", "success"),
-    ]
+    sources["customers"] = sources["customers"].withColumn("income", F.lit(-5).cast("long"))  # made up for the test
+    with pytest.raises(DailyRunError) as raised:
+        daily_run(spark, job, sources, read_table(spark, small_dir, "scoring_requests"))
+    assert isinstance(raised.value.__cause__, QualityGateError)
+    logged = [(e.stage, e.status) for e in job.events.read().orderBy("seq").collect()]
+    assert logged == [("ingest", "success"), ("versioning", "success"), ("validate", "failed"), ("monitoring", "success")]
