@@ -51,7 +51,7 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     size = F.least(F.size("words"), F.lit(window))
     spans = items.where(F.size("words") > 0).select("item_id", "words", F.explode(windows_of(F.col("words"), size)).alias("span"))
     phrases = spans.select("item_id", phrase(F.col("words"), F.col("span")).alias("phrase"), F.col("span.size").alias("size"))
-    return phrases.groupBy("phrase", "size").agg(F.collect_set("item_id").alias("item_ids")).withColumn("hash", F.xxhash64("phrase"))
+    return phrases.groupBy("phrase", "size").agg(F.collect_set("item_id").alias("item_ids")).withColumn("hash", F.xxhash64(F.split("phrase", " ")))
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -62,7 +62,7 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, window: int = WI
     words = F.col("words")
     spans = reduce(F.concat, [windows_of(words, n) for n in sorted(sizes)], F.array().cast("array<struct<start int, size int>>"))
     if len(known) <= SET_WINDOWS:
-        spans = F.filter(spans, lambda s: F.xxhash64(phrase(words, s)).isin(known))
+        spans = F.filter(spans, lambda s: F.xxhash64(F.slice(words, s["start"], s["size"])).isin(known))
         windows = F.broadcast(windows)
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", words_of(F.col("text")).alias("words"))
