@@ -1,7 +1,9 @@
 """Headed CSV in and out.
 
-Reading takes a declared schema: every cell is read as text first, missing
-tokens become nulls, and numeric columns are then cast under ANSI rules, so
+Reading takes a declared schema and finds its columns by their header names, in
+any order; other columns are left out, and a missing column fails the read, as
+do files whose headers differ. Every cell is read as text first, missing tokens
+become nulls, and numeric columns are then cast under ANSI rules, so
 a cell that is not a number fails the read instead of turning into a silent
 null. Text keeps its surrounding spaces and Unicode form.
 
@@ -30,10 +32,14 @@ _TEXT_OPTIONS = {
 }
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, mode: str = "FAILFAST") -> DataFrame:
-    """Read a headed CSV with ``schema``; missing numeric tokens become null."""
-    as_text = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
-    raw = spark.read.options(**_TEXT_OPTIONS).option("mode", mode).schema(as_text).csv(path)
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, mode: str = "FAILFAST", multi_line: bool = True) -> DataFrame:
+    """Read a headed CSV with ``schema``; missing numeric tokens become null.
+
+    With ``multi_line`` off, for files without line breaks inside cells, many
+    tasks share a large file; otherwise each file is read by one task.
+    """
+    options = _TEXT_OPTIONS | {"mode": mode, "multiLine": multi_line, "enforceSchema": False}
+    raw = spark.read.options(**options).csv(path)
     cols = []
     for f in schema.fields:
         c = F.col(f.name)

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from churnwise.operators.lineage import manifest_files
-from churnwise.sources import csv_io, json_io
+from churnwise.sources import csv_io, json_io, snapshots
 from churnwise.sources.schemas import DATA_VERSIONS, STAGE_RUNS
 from pyspark.sql import types as T
 
@@ -42,3 +42,41 @@ def test_csv_missing_tokens_and_spaces(spark, scratch):
         fh.write("name,n\nx,seven\n")
     with pytest.raises(Exception):
         csv_io.read_csv(spark, f"{scratch}/bad.csv", schema).collect()
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_csv_columns_are_found_by_header(spark, scratch, multi_line):
+    schema = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.StringType())])
+    with open(f"{scratch}/swapped.csv", "w") as fh:
+        fh.write("b,other,a\nx,9,1\ny,9,2\n")
+    read = lambda columns: csv_io.read_csv(spark, f"{scratch}/swapped.csv", columns, multi_line=multi_line)
+    assert sorted(tuple(r) for r in read(schema).collect()) == [(1, "x"), (2, "y")]
+    assert read(schema).select("a").count() == 2
+    with pytest.raises(Exception):
+        read(T.StructType([T.StructField("absent", T.StringType())])).collect()
+
+
+def test_csv_files_with_different_headers_fail(spark, scratch):
+    schema = T.StructType([T.StructField("a", T.StringType()), T.StructField("b", T.StringType())])
+    for name, header in (("1.csv", "a,b"), ("2.csv", "b,a")):
+        with open(f"{scratch}/{name}", "w") as fh:
+            fh.write(f"{header}\nx,y\n")
+    with pytest.raises(Exception):
+        csv_io.read_csv(spark, scratch, schema).collect()
+
+
+def test_landed_rows_are_numbered_in_source_order(spark, scratch):
+    start = 0
+    for name, rows in (("a", 10), ("b", 5000), ("c", 300)):  # scans take the largest file first
+        spark.range(start, start + rows, 1, 1).toDF("n").write.parquet(f"{scratch}/in/file={name}")
+        start += rows
+    source = spark.read.parquet(f"{scratch}/in").select("n")
+    assert snapshots.land(source, f"{scratch}/out", "customers", "s1") == start
+    landed = snapshots.read_snapshot(spark, f"{scratch}/out", "customers").orderBy("seq").collect()
+    assert [r.n for r in landed] == list(range(start))
+
+
+def test_landed_rows_without_files_keep_their_order(spark, scratch):
+    snapshots.land(spark.range(0, 1000, 1, 7).toDF("n"), scratch, "customers", "s1")
+    landed = snapshots.read_snapshot(spark, scratch, "customers").orderBy("seq").collect()
+    assert [r.n for r in landed] == list(range(1000))
