@@ -31,6 +31,22 @@ def test_manifest_files_keep_list_order(spark, scratch):
     assert [(r.file_position, r.type, r.size) for r in flat] == [(0, "customers", 1), (1, "transactions", 2), (2, "tickets", None)]
 
 
+def test_records_of_a_json_document(spark, scratch):
+    with open(f"{scratch}/one.json", "w") as fh:
+        fh.write("""{
+          "written": "2025-01-02",
+          "versions": [
+            {"version_seq": 1, "job_name": "j", "version_id": "v1", "files": [{"type": "customers", "path": "a", "size": 1}]},
+            {"version_seq": 2, "job_name": "j", "version_id": "v2", "files": []}
+          ]
+        }""")
+    with open(f"{scratch}/two.json", "w") as fh:
+        fh.write('{\n"other": 1}')
+    got = json_io.read_json_document(spark, f"{scratch}/*.json", DATA_VERSIONS, "versions")
+    assert got.schema.fieldNames() == DATA_VERSIONS.fieldNames()
+    assert sorted((r.version_id, len(r.files)) for r in got.collect()) == [("v1", 1), ("v2", 0)]
+
+
 def test_csv_missing_tokens_and_spaces(spark, scratch):
     schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("n", T.LongType())])
     path = f"{scratch}/in.csv"
