@@ -20,11 +20,13 @@ import hashlib
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,7 +87,8 @@ def word_starts(points: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts[:n])
 
 
-def split_block(doc_ids: pa.Array, texts: pa.Array) -> dict:
+def split_block(doc_ids: pa.Array, texts: pa.Array, place: tuple[int, int]) -> dict:
+    """A block of documents; ``place``, its partition and number there, tells equal blocks apart."""
     raw, offsets = text_bytes(texts)
     leads = np.flatnonzero((raw & 0xC0) != 0x80)  # the first byte of each character
     points = np.frombuffer(raw.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32)
@@ -101,7 +104,7 @@ def split_block(doc_ids: pa.Array, texts: pa.Array) -> dict:
     data = raw.tobytes()
     words = [data[at[i] : at[i + 1]] for i in first[order]]
     counts = np.diff(np.searchsorted(at[:-1], offsets))
-    name = hashlib.blake2b(data + repr(doc_ids.to_pylist()).encode(), digest_size=8).digest()
+    name = hashlib.blake2b(data + repr((place, doc_ids.to_pylist())).encode(), digest_size=8).digest()
     # byte planes compress better than whole numbers
     planes = rank[refs].astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
     return {"block": int.from_bytes(name, "little", signed=True), "doc_ids": doc_ids.to_pylist(), "counts": counts.tolist(), "refs": squeeze(planes), "words": pack_words(words)}
@@ -116,10 +119,11 @@ BLOCK_SCHEMA = arrow_schema(block=pa.int64(), doc_ids=pa.list_(pa.int64()), coun
 
 def split_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Documents as blocks of distinct words and positions."""
+    partition, numbers = TaskContext.get().partitionId(), count()
 
     def flush() -> pa.RecordBatch:
         table = pa.Table.from_batches(held).combine_chunks()
-        return pa.RecordBatch.from_pylist([split_block(table["doc_id"].combine_chunks(), table["text"].combine_chunks())], BLOCK_SCHEMA)
+        return pa.RecordBatch.from_pylist([split_block(table["doc_id"].combine_chunks(), table["text"].combine_chunks(), (partition, next(numbers)))], BLOCK_SCHEMA)
 
     held, size = [], 0
     for batch in batches:

@@ -37,6 +37,12 @@ def test_odd_texts(spark, vocabulary, library):
     assert [tuple(r)[1:] for r in got] == [expected(library, t) for _, t, _ in rows]
 
 
+def test_equal_rows_in_separate_partitions(spark, vocabulary, library):
+    text = "a row of several words that was delivered twice, in 2 files"
+    docs = spark.createDataFrame(spark.sparkContext.parallelize([(1, text)] * 2, 2), "doc_id long, text string")
+    assert [tuple(r) for r in encode_documents(docs, vocabulary).collect()] == [(1, *expected(library, text))] * 2
+
+
 def test_empty_table(spark, vocabulary):
     assert encode_documents(spark.createDataFrame([], "doc_id long, text string"), vocabulary).count() == 0
 
