@@ -12,14 +12,14 @@ are as many windows as units, far too many to shuffle, so they meet in steps:
 3. Only where grams agree but surroundings differ (a copy begins, ends or was
    edited there) are single windows sent and compared.
 
-Records travel packed in binary columns, one row for each batch of documents
-and hash slice: a record costs a few bytes, and a passage that a third of all
-documents share is spread over the rows of many batches. Every step is a
-grouping by slice whose size follows the shuffle partitions.
-
-A document is told apart by its id and two bytes of its text's hash, so that
-rows which repeat an id with another text stay apart; rows equal in both are
-the same document.
+Documents are first brought together in slices by their own hash. A slice sends
+each different gram, surroundings or window once, with its first place, however
+many of its documents share it; grams and windows are dealt by their own hash.
+So a passage that a third of all documents share costs one record a slice, and
+the windows at its ends, which differ in each document, spread over all tasks.
+The answers name no records: they are a byte for each record sent, in the order
+in which the slice finds its records again from its texts. Records travel
+packed in binary columns, one row for each pair of slices.
 """
 
 from __future__ import annotations
@@ -29,19 +29,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from llm.corpus import slice_count, squeeze, stored, unsqueeze
 from llm.hashing import BASE, BASE_INVERSE, Words, mix, pieces, powers, prefix_hashes, sliding_min, text_bytes
 
-PACKED = "slice int, data binary"
-#: Bytes of each field of a packed record.
-GRAM = {"key": 5, "around": 8, "doc": 8, "mark": 2, "start": 4, "count": 2}
-FOUND = {"doc": 8, "mark": 2, "start": 4, "count": 2, "slice": 4, "asked": 1}
-ASKED = {"hash": 8, "doc": 8, "mark": 2, "start": 4}
-
-NOTHING = pa.table({"slice": pa.array([], pa.int32()), "data": pa.array([], pa.binary())})
+PACKED = "slice int, data binary, source int, step int"
+#: Bytes of each field of a packed record; PLACE goes along where the first occurrence counts.
+GRAM = {"key": 5, "around": 8, "crowded": 1}
+WINDOW = {"hash": 8}
+PLACE = {"doc": 8, "start": 4}
+#: Different surroundings of one gram that a slice sends; of more, it sends only that they differ.
+CROWD = 4
+#: Answers about surroundings: they occur elsewhere; their single windows have to be compared.
+AGAIN, ASK = 1, 2
 
 
 def pack(fields: dict[str, int], **values: np.ndarray) -> bytes:
@@ -49,21 +51,23 @@ def pack(fields: dict[str, int], **values: np.ndarray) -> bytes:
     return squeeze(b"".join(np.ascontiguousarray(values[f].astype("<i8" if f == "doc" else "<u8")).view(np.uint8).reshape(-1, 8)[:, :n].T.tobytes() for f, n in fields.items()))
 
 
-def unpack(fields: dict[str, int], data: list[bytes]) -> dict[str, np.ndarray]:
-    """All records of some packed rows, one array per field."""
+def unpack_rows(fields: dict[str, int], data: list[bytes]) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """All records of some packed rows, one array per field, and where each row's records start and end."""
     width = sum(fields.values())
     data = [unsqueeze(x) for x in data]
-    counts = [len(x) // width for x in data]
-    out = {f: np.zeros((sum(counts), 8), np.uint8) for f in fields}
-    start = 0
-    for x, n in zip(data, counts):
-        planes = np.frombuffer(x, np.uint8).reshape(width, n)
+    ends = np.append(0, np.cumsum([len(x) // width for x in data], dtype=np.int64))
+    out = {f: np.zeros((ends[-1], 8), np.uint8) for f in fields}
+    for x, start, end in zip(data, ends[:-1], ends[1:]):
+        planes = np.frombuffer(x, np.uint8).reshape(width, end - start)
         row = 0
         for f, size in fields.items():
-            out[f][start : start + n, :size] = planes[row : row + size].T
+            out[f][start:end, :size] = planes[row : row + size].T
             row += size
-        start += n
-    return {f: x.view("<i8" if f in ("doc", "start", "count", "slice") else "<u8").ravel() for f, x in out.items()}
+    return {f: x.view("<i8" if f in PLACE else "<u8").ravel() for f, x in out.items()}, ends
+
+
+def unpack(fields: dict[str, int], data: list[bytes]) -> dict[str, np.ndarray]:
+    return unpack_rows(fields, data)[0]
 
 
 def deal(fields: dict[str, int], slices: np.ndarray, **values: np.ndarray) -> pa.Table:
@@ -75,6 +79,49 @@ def deal(fields: dict[str, int], slices: np.ndarray, **values: np.ndarray) -> pa
     return pa.table({"slice": pa.array(names, pa.int32()), "data": pa.array(rows, pa.binary())})
 
 
+def signed(table: pa.Table, source: int, step: int) -> pa.Table:
+    """Packed rows with the slice they come from and the step they belong to."""
+    for name, value in (("source", source), ("step", step)):
+        table = table.append_column(name, pa.array(np.full(len(table), value), pa.int32()))
+    return table
+
+
+def answer(table: pa.Table, step: int, ends: np.ndarray, verdicts: np.ndarray) -> pa.Table:
+    """A byte for each record, back to where its row came from; rows of zeros are left out."""
+    parts = zip(table["source"].to_pylist(), ends[:-1], ends[1:])
+    rows = [(home, squeeze(verdicts[a:b].tobytes())) for home, a, b in parts if verdicts[a:b].any()]
+    back = pa.table({"slice": pa.array([home for home, _ in rows], pa.int32()), "data": pa.array([x for _, x in rows], pa.binary())})
+    return signed(back, table["slice"][0].as_py(), step)
+
+
+def answers(found: pa.Table, step: int, slices: np.ndarray) -> np.ndarray:
+    """The byte that came back for each record dealt to ``slices``."""
+    out = np.zeros(len(slices), np.uint8)
+    order = np.argsort(slices, kind="stable")
+    dealt = slices[order]
+    for source, own, data in zip(found["source"].to_pylist(), found["step"].to_pylist(), found["data"].to_pylist()):
+        if own == step:
+            verdicts = np.frombuffer(unsqueeze(data), np.uint8)
+            start = np.searchsorted(dealt, source)
+            out[order[start : start + len(verdicts)]] = verdicts
+    return out
+
+
+def changes(*keys: np.ndarray) -> np.ndarray:
+    """Where sorted records differ from the one before."""
+    out = np.ones(len(keys[0]), bool)
+    out[1:] = np.logical_or.reduce([k[1:] != k[:-1] for k in keys])
+    return out
+
+
+def alike(*keys: np.ndarray) -> np.ndarray:
+    """A number for each record, the same for equal ones."""
+    order = np.lexsort(keys)
+    out = np.zeros(len(order), np.int64)
+    out[order] = np.cumsum(changes(*(k[order] for k in keys))) - 1
+    return out
+
+
 @dataclass(frozen=True)
 class Units:
     """A batch of documents as units with hashes: where each document starts, and their running sums."""
@@ -114,7 +161,7 @@ class RepeatFinder:
         sums, inverse = units.sums()
         n = len(units.values)
         if n < self.span:
-            return {f: np.zeros(0, np.uint64) for f in ("key", "around", "text", "start", "count")}
+            return {f: np.zeros(0, np.uint64 if f in ("key", "around") else np.int64) for f in ("key", "around", "text", "start", "count")}
         grams = mix((sums[self.gram :] - sums[: -self.gram]) * inverse[: n - self.gram + 1])
         # the place in the low bits: the leftmost of equal grams is taken, and is read off the minimum
         low = np.uint64((1 << int(n).bit_length()) - 1)
@@ -140,105 +187,136 @@ class RepeatFinder:
         a = np.repeat(units.first[text] + start - (np.cumsum(count) - count), count) + np.arange(len(owner))
         return mix((sums[a + self.span] - sums[a]) * inverse[a]), owner
 
-    def repeated(self, group: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
+    def repeated(self, group: np.ndarray, records: dict[str, np.ndarray]) -> np.ndarray:
         """Which records have an equal one elsewhere, or earlier; ``group`` numbers equal records."""
         if not self.earlier:
             return np.bincount(group)[group] > 1
+        doc, start = records["doc"], records["start"]
         order = np.lexsort((start, doc, group))
-        lead = order[np.append(True, group[order][1:] != group[order][:-1])] if len(order) else order
+        lead = order[changes(group[order])]
         first = np.zeros(len(lead), np.int64)
         first[group[lead]] = lead
         return (doc != doc[first[group]]) | (start != start[first[group]])
 
+    def fields(self, own: dict[str, int]) -> dict[str, int]:
+        return own | PLACE if self.earlier else own
+
+
+@dataclass(frozen=True)
+class Stretches:
+    """The sampled grams of a slice of documents, sorted so that equal ones lie together, the first place first."""
+
+    finder: RepeatFinder
+    texts: pa.Table
+    slices: int
+    records: dict[str, np.ndarray]
+    #: The number of each record's surroundings, and for each of these its first record and whether its gram is crowded.
+    kind: np.ndarray
+    head: np.ndarray
+    crowded: np.ndarray
+    #: Which surroundings are sent.
+    sent: np.ndarray
+
+    @classmethod
+    def of(cls, finder: RepeatFinder, texts: pa.Table, slices: int) -> Stretches:
+        found = []
+        for first, piece in pieces(texts["text"]):
+            found.append(finder.sample(piece))
+            found[-1]["text"] = found[-1]["text"] + first
+        r = {f: np.concatenate([x[f] for x in found]) for f in found[0]}
+        r["doc"] = texts["doc"].to_numpy()[r["text"]]
+        order = np.lexsort((r["start"], r["doc"], r["around"], r["key"]))
+        r = {f: v[order] for f, v in r.items()}
+        new = changes(r["key"], r["around"])
+        head = np.flatnonzero(new)
+        new_gram = changes(r["key"][head])
+        gram = np.cumsum(new_gram) - 1
+        crowded = np.bincount(gram)[gram] > CROWD
+        return cls(finder, texts, slices, r, np.cumsum(new) - 1, head, crowded, np.flatnonzero(~crowded | new_gram))
+
+    def targets(self) -> np.ndarray:
+        """The slice of each gram that is sent."""
+        return ((self.records["key"][self.head[self.sent]] >> np.uint64(40)) % np.uint64(self.slices)).astype(np.int64)
+
+    def send(self) -> pa.Table:
+        fields, first = self.finder.fields(GRAM), self.head[self.sent]
+        records = {f: self.crowded[self.sent] if f == "crowded" else self.records[f][first] for f in fields}
+        return signed(deal(fields, self.targets(), **records), self.texts["slice"][0].as_py(), 0)
+
+    def settle(self, found: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """Which records are repeated as a whole, and which have to compare their windows."""
+        verdict = np.zeros(len(self.head), np.uint8)
+        verdict[self.sent] = answers(found, 0, self.targets())
+        verdict[self.crowded] = ASK
+        verdict = verdict[self.kind]
+        again = self.finder.repeated(self.kind, self.records) | (verdict & AGAIN > 0)
+        speaks = ~again
+        speaks[self.head] = True  # windows that are settled here still count for others
+        return again, (verdict & ASK > 0) & speaks
+
+    def windows(self, asks: np.ndarray) -> dict[str, np.ndarray]:
+        """The windows of the asking records by hash, the first place first."""
+        r, out = self.records, []
+        for first, piece in pieces(self.texts["text"]):
+            own = np.flatnonzero(asks & (r["text"] >= first) & (r["text"] < first + len(piece)))
+            hashes, owner = self.finder.windows(piece, r["text"][own] - first, r["start"][own], r["count"][own])
+            step = np.arange(len(owner)) - np.searchsorted(owner, owner)
+            out.append({"hash": hashes, "text": r["text"][own][owner], "doc": r["doc"][own][owner], "start": r["start"][own][owner] + step})
+        w = {f: np.concatenate([x[f] for x in out]) for f in out[0]}
+        order = np.lexsort((w["start"], w["doc"], w["hash"])) if self.finder.earlier else np.argsort(w["hash"])
+        return {f: v[order] for f, v in w.items()}
+
 
 def keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` as (doc_id, text) with the slice and the mark of each document; a null id sorts first."""
+    """``docs`` as (doc_id, text) with the slice of each document; a null id sorts first."""
     slices = slice_count(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     number = F.coalesce("doc_id", F.lit(-(1 << 63)))
-    digest = F.xxhash64("text")
-    return rows.select("doc_id", "text", number.alias("doc"), F.pmod(digest, F.lit(1 << 16)).alias("mark"), F.pmod(F.xxhash64(number, F.pmod(digest, F.lit(1 << 16))), F.lit(slices)).cast("int").alias("slice"))
+    return rows.select("doc_id", "text", number.alias("doc"), F.pmod(F.xxhash64(number, "text"), F.lit(slices)).cast("int").alias("slice"))
 
 
 def find_repeats(docs: DataFrame, finder: RepeatFinder) -> DataFrame:
-    """Packed FOUND records, by the slice of their document, of all runs of repeated windows of keyed ``docs``."""
+    """The answers about all grams and windows that the slices of keyed ``docs`` send."""
     slices = slice_count(docs.sparkSession)
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            doc, mark = batch["doc"].to_numpy(), batch["mark"].to_numpy()
-            home = batch["slice"].to_numpy()
-            for first, piece in pieces(batch["text"]):
-                grams = finder.sample(piece)
-                text = grams.pop("text").astype(np.int64) + first
-                to = (grams["key"] >> np.uint64(40)) % np.uint64(slices)
-                # the home slice of a document is found again from its record when the answer returns
-                yield from deal(GRAM | {"home": 4}, to.astype(np.int64), doc=doc[text], mark=mark[text], home=home[text], **grams).to_batches()
+    def send(texts: pa.Table) -> pa.Table:
+        return Stretches.of(finder, texts, slices).send()
 
     def settle(table: pa.Table) -> pa.Table:
-        r = unpack(GRAM | {"home": 4}, table["data"].to_pylist())
-        _, gram = np.unique(r["key"], return_inverse=True)
-        shared = np.flatnonzero(np.bincount(gram)[gram] > 1)
+        r, ends = unpack_rows(finder.fields(GRAM), table["data"].to_pylist())
+        verdicts = np.zeros(ends[-1], np.uint8)
+        gram = alike(r["key"])
+        crowded = np.bincount(gram, r["crowded"]) > 0
+        shared = np.flatnonzero((np.bincount(gram)[gram] > 1) & (r["crowded"] == 0))
         r, gram = {f: v[shared] for f, v in r.items()}, gram[shared]
-        if not len(shared):
-            return NOTHING
-        arounds, sample, around = np.unique(np.stack([gram.astype(np.uint64), r["around"]]), axis=1, return_index=True, return_inverse=True)
-        around = around.ravel()
-        again = finder.repeated(around, r["doc"], r["start"])
-        branching = np.bincount(arounds[0].astype(np.int64))[gram] > 1
+        around = alike(r["around"], gram)
+        sample = np.unique(around, return_index=True)[1]
+        again = finder.repeated(around, r)
+        branching = crowded | (np.bincount(gram[sample], minlength=len(crowded)) > 1)
         # each different surroundings of a branching gram are asked for once at least
-        speaks = ~again if finder.earlier else np.zeros(len(gram), bool)
-        speaks[sample] = speaks[sample] | (not finder.earlier)
-        asks = branching & speaks
-        kept = np.concatenate([np.flatnonzero(again), np.flatnonzero(asks)])
-        asked = np.repeat([0, 1], [again.sum(), asks.sum()])
-        own = np.full(len(kept), table["slice"][0].as_py())
-        return deal(FOUND, r["home"][kept].astype(np.int64), doc=r["doc"][kept], mark=r["mark"][kept], start=r["start"][kept], count=r["count"][kept], slice=own, asked=asked)
+        speaks = ~again if finder.earlier else np.isin(np.arange(len(gram)), sample)
+        verdicts[shared] = AGAIN * again + ASK * (branching[gram] & speaks)
+        return answer(table, 0, ends, verdicts)
 
     def ask(texts: pa.Table, found: pa.Table) -> pa.Table:
-        r = unpack(FOUND, found["data"].to_pylist())
-        r = {f: v[r["asked"] == 1] for f, v in r.items()}
-        out = [NOTHING]
-        for first, piece in pieces(texts["text"]):
-            text, record = match_documents(texts.slice(first, len(piece)), r)
-            if len(text):
-                hashes, owner = finder.windows(piece, text, r["start"][record], r["count"][record])
-                record = record[owner]
-                step = np.arange(len(owner)) - np.searchsorted(owner, owner)
-                home = np.full(len(owner), texts["slice"][0].as_py())
-                out.append(deal(ASKED | {"home": 4}, r["slice"][record], hash=hashes, doc=r["doc"][record], mark=r["mark"][record], start=r["start"][record] + step, home=home))
-        return pa.concat_tables(out)
+        own = Stretches.of(finder, texts, slices)
+        windows = own.windows(own.settle(found)[1])
+        first = np.flatnonzero(changes(windows["hash"]))
+        fields = finder.fields(WINDOW)
+        dealt = deal(fields, window_slices(windows["hash"][first], slices), **{f: windows[f][first] for f in fields})
+        return signed(dealt, texts["slice"][0].as_py(), 1)
 
     def compare(table: pa.Table) -> pa.Table:
-        r = unpack(ASKED | {"home": 4}, table["data"].to_pylist())
-        _, group = np.unique(r["hash"], return_inverse=True)
-        again = np.flatnonzero(finder.repeated(group, r["doc"], r["start"]))
-        if not len(again):
-            return NOTHING
-        # neighbouring windows of a document become one run
-        order = again[np.lexsort((r["start"][again], r["mark"][again], r["doc"][again]))]
-        doc, mark, start = r["doc"][order], r["mark"][order], r["start"][order]
-        new = np.ones(len(order), bool)
-        new[1:] = (doc[1:] != doc[:-1]) | (mark[1:] != mark[:-1]) | (start[1:] - start[:-1] > 1) | (np.arange(1, len(order)) % 60_000 == 0)
-        head = np.flatnonzero(new)
-        last = np.append(head[1:], len(order)) - 1
-        zero = np.zeros(len(head), np.int64)
-        return deal(FOUND, r["home"][order][head].astype(np.int64), doc=doc[head], mark=mark[head], start=start[head], count=start[last] - start[head] + 1, slice=zero, asked=zero)
+        r, ends = unpack_rows(finder.fields(WINDOW), table["data"].to_pylist())
+        return answer(table, 1, ends, finder.repeated(alike(r["hash"]), r).astype(np.uint8))
 
-    settled = stored(docs.select("doc", "mark", "slice", "text").mapInArrow(send, PACKED).groupBy("slice").applyInArrow(settle, PACKED), "repeats")
-    asked = docs.select("doc", "mark", "slice", "text").groupBy("slice").cogroup(settled.groupBy("slice")).applyInArrow(ask, PACKED)
+    settled = stored(docs.groupBy("slice").applyInArrow(send, PACKED).groupBy("slice").applyInArrow(settle, PACKED), "repeats")
+    asked = docs.groupBy("slice").cogroup(settled.groupBy("slice")).applyInArrow(ask, PACKED)
     return settled.union(asked.groupBy("slice").applyInArrow(compare, PACKED))
 
 
-def match_documents(texts: pa.Table, records: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """(text, record) for all records of each text, in the order of the texts."""
-    number = lambda doc, mark: mix(doc.astype(np.int64).view(np.uint64)) ^ mark.astype(np.uint64)
-    own = number(records["doc"], records["mark"])
-    order = np.argsort(own, kind="stable")
-    wanted = number(texts["doc"].to_numpy(), texts["mark"].to_numpy())
-    a, b = np.searchsorted(own[order], wanted, "left"), np.searchsorted(own[order], wanted, "right")
-    text = np.repeat(np.arange(len(wanted)), b - a)
-    return text, order[np.repeat(a - (np.cumsum(b - a) - (b - a)), b - a) + np.arange(len(text))]
+def window_slices(hashes: np.ndarray, slices: int) -> np.ndarray:
+    return (hashes % np.uint64(slices)).astype(np.int64)
 
 
 def report_repeats(docs: DataFrame, finder: RepeatFinder, report: Callable[[pa.Array, np.ndarray, np.ndarray], dict[str, list]], result: str) -> DataFrame:
@@ -246,23 +324,28 @@ def report_repeats(docs: DataFrame, finder: RepeatFinder, report: Callable[[pa.A
 
     Returns doc_id and the columns of ``report``, a row for each row of ``docs``.
     """
-    rows = keyed(docs)
+    rows, slices = keyed(docs), slice_count(docs.sparkSession)
     found = find_repeats(rows, finder)
 
     def finish(texts: pa.Table, found: pa.Table) -> pa.Table:
-        r = unpack(FOUND, found["data"].to_pylist())
-        r = {f: v[r["asked"] == 0] for f, v in r.items()}
+        own = Stretches.of(finder, texts, slices)
+        again, asks = own.settle(found)
+        runs = {f: own.records[f][again] for f in ("text", "start", "count")}
+        windows = own.windows(asks)
+        new = changes(windows["hash"])
+        group = np.cumsum(new) - 1
+        elsewhere = answers(found, 1, window_slices(windows["hash"][new], slices)) > 0
+        hits = np.flatnonzero(finder.repeated(group, windows) | elsewhere[group])
+        windows["count"] = np.ones(len(group), np.int64)
+        runs = {f: np.concatenate([v, windows[f][hits]]) for f, v in runs.items()}
         out = []
         for first, piece in pieces(texts["text"]):
             offsets = finder.units(piece).first
-            text, record = match_documents(texts.slice(first, len(piece)), r)
-            edges = np.zeros(offsets[-1] + 1, np.int64)
-            start = offsets[text] + r["start"][record]
-            np.add.at(edges, start, 1)
-            np.add.at(edges, start + r["count"][record] - 1 + finder.span, -1)
+            here = (runs["text"] >= first) & (runs["text"] < first + len(piece))
+            start = offsets[runs["text"][here] - first] + runs["start"][here]
+            edges = np.bincount(start, minlength=offsets[-1] + 1) - np.bincount(start + runs["count"][here] - 1 + finder.span, minlength=offsets[-1] + 1)
             columns = report(piece, offsets, np.cumsum(edges)[:-1] > 0)
             out.append(pa.table({"doc_id": texts["doc_id"].slice(first, len(piece)), **columns}))
-        return pa.concat_tables(out) if out else empty
+        return pa.concat_tables(out)
 
-    empty = docs.sparkSession.createDataFrame([], f"doc_id long, {result}").toArrow()
     return rows.groupBy("slice").cogroup(found.groupBy("slice")).applyInArrow(finish, f"doc_id long, {result}")

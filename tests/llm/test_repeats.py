@@ -4,8 +4,11 @@ import hashlib
 import random
 from collections import Counter
 
+import pyarrow as pa
+
 from llm.byte_repeats import LENGTH, deduplicate_documents as deduplicate_bytes, drop_repeated_bytes
 from llm.corpus import read_table
+from llm.repeats import GRAM, RepeatFinder, Stretches, unpack, word_units
 from llm.word_repeats import WINDOW, deduplicate_documents as deduplicate_words, drop_repeated_words
 
 SCHEMA = "doc_id long, text string, slice string"
@@ -72,6 +75,31 @@ def test_bytes_match_brute_force(spark):
         assert by_document(drop_repeated_bytes(spark.createDataFrame(rows, SCHEMA), 15)) == bytes_by_brute_force(rows, 15)
 
 
+def test_a_passage_in_every_document_is_sent_once_a_slice():
+    """Made-up texts around one passage: what a slice sends about the passage does not grow with its documents."""
+    draw = random.Random(5)
+    passage = " ".join(draw.choices("abcdefgh", k=40))
+    sent = {}
+    for count in (50, 500):
+        texts = [" ".join([*(str(draw.random()) for _ in range(3)), passage, str(draw.random())]) for _ in range(count)]
+        table = pa.table({"doc": list(range(count)), "slice": [0] * count, "text": texts})
+        own = Stretches.of(RepeatFinder(word_units, 6, 3, True), table, 1)
+        records = unpack(own.finder.fields(GRAM), own.send()["data"].to_pylist())
+        inside = {k & (1 << 40) - 1 for k, n in Counter(own.records["key"].tolist()).items() if n >= count // 2}
+        sent[count] = sum(k in inside for k in records["key"].tolist())
+    assert 0 < sent[500] <= 2 * sent[50]
+
+
+def test_hot_passages_match_brute_force(spark):
+    """Made-up texts that share one passage, more in each slice than it sends surroundings for."""
+    draw = random.Random(7)
+    passage = " ".join(draw.choices("abcdefgh", k=25))
+    rows = [(i, " ".join([*draw.choices("abcdefgh", k=8), passage[draw.choice([0, 0, 6]) :], *draw.choices("abcdefgh", k=8)]), "x") for i in range(600)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    assert by_document(drop_repeated_words(docs, 10)) == words_by_brute_force(rows, 10)
+    assert by_document(drop_repeated_bytes(docs, 24)) == bytes_by_brute_force(rows, 24)
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert drop_repeated_words(empty).count() == drop_repeated_bytes(empty).count() == 0
