@@ -32,7 +32,7 @@ MOST_PARTS, LEAST_MEMBERS = 32, 100
 #: The share of true neighbours that the visited partitions hold in the sample.
 COVERAGE = 0.94
 GRAPH_NEIGHBOURS = 20
-#: Rows of a partition that meet in one task; larger partitions are split by a hash of the id.
+#: About so many rows and so many queries of a partition meet in one task; more are split by a hash of the id.
 BLOCK_ROWS = 50_000
 MATRIX_CELLS = 4_000_000
 
@@ -135,6 +135,25 @@ def usable_vectors(table: DataFrame, id_column: str, vector_column: str) -> Data
     return rows.where(F.size("vector") == (lengths[0]["n"] if lengths else 0)).groupBy("id").agg(F.min("vector").alias("vector"))
 
 
+def deal_blocks(members: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+    """Rows and queries of (id, vector, part, visits), so that each query meets every row of the parts it visits once.
+
+    They meet where part, block and query_block agree, about ``size`` rows and ``size`` queries at a time.
+    """
+    queries = members.where(F.col("visits").isNotNull()).select("id", "vector", F.explode("visits").alias("part"))
+
+    def block_count(rows: DataFrame) -> Column:
+        counts = {r["part"]: -(-r["count"] // size) for r in rows.groupBy("part").count().collect()}  # a row per partition
+        return F.create_map(*[F.lit(x) for part in counts.items() for x in part])[F.col("part")].cast("int") if counts else F.lit(None).cast("int")
+
+    blocks, query_blocks = block_count(members), block_count(queries)
+    own = lambda seed, count: F.pmod(F.xxhash64(F.lit(seed), "id"), count).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), count - 1))  # no row where the other side has none
+    left = members.select("id", "vector", "part", own(1, blocks).alias("block"), every(query_blocks).alias("query_block"))
+    right = queries.select("id", "vector", "part", own(2, query_blocks).alias("query_block"), every(blocks).alias("block"))
+    return left, right
+
+
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     """The k nearest rows found for each row of (id, vector) that ``is_query`` marks: query_id, rank, id, score."""
     spark = vectors.sparkSession
@@ -148,14 +167,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
         return pa.array(router.value.ranked(to_matrix(batch))[:, : router.value.visits].tolist(), pa.list_(pa.int32()))
 
     routed = rows.withColumn("parts", F.arrow_udf(route, "array<int>")("vector"))
-    members = stored(routed.select("id", "vector", F.col("parts")[0].alias("part")), "partitions")
-    blocks = {r["part"]: -(-r["count"] // BLOCK_ROWS) for r in members.groupBy("part").count().collect()}  # a row per partition
-    if not blocks:
-        return spark.createDataFrame([], "query_id long, rank int, id long, score double")
-    block_count = F.create_map(*[F.lit(x) for part in blocks.items() for x in part])
-    left = members.withColumn("block", F.pmod(F.xxhash64(F.lit(1), "id"), block_count[F.col("part")]).cast("int"))
-    queries = routed.where(is_query).select("id", "vector", F.explode("parts").alias("part")).where(block_count[F.col("part")].isNotNull())
-    right = queries.withColumn("block", F.explode(F.sequence(F.lit(0), (block_count[F.col("part")] - 1).cast("int"))))
+    members = stored(routed.select("id", "vector", F.col("parts")[0].alias("part"), F.when(is_query, F.col("parts")).alias("visits")), "partitions")
+    left, right = deal_blocks(members, BLOCK_ROWS)
 
     def search(base: pa.Table, asked: pa.Table) -> pa.Table:
         ids, x, query_ids, q = base["id"].to_numpy(), to_matrix(base["vector"]), asked["id"].to_numpy(), to_matrix(asked["vector"])
@@ -175,7 +188,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
                 score.append(exact[best])
         return pa.table({"query_id": np.concatenate(query), "id": np.concatenate(found), "score": np.concatenate(score)})
 
-    hits = left.groupBy("part", "block").cogroup(right.groupBy("part", "block")).applyInArrow(search, "query_id long, id long, score double")
+    meeting = ("part", "block", "query_block")
+    hits = left.groupBy(*meeting).cogroup(right.groupBy(*meeting)).applyInArrow(search, "query_id long, id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
 

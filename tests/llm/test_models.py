@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from llm.corpus import read_table
 from llm.language import fit_languages, identify_documents, predicted_language
-from llm.neighbours import nearest_neighbours, usable_vectors
+from llm.neighbours import deal_blocks, nearest_neighbours, usable_vectors
 from llm.toxicity import fit_toxicity, score_documents, toxicity_score
 
 
@@ -44,6 +44,16 @@ def test_neighbours_of_few_vectors_are_exact(spark):
     assert nearest_neighbours(usable.limit(0), F.lit(True)).count() == 0
 
 
+def test_queries_of_a_partition_meet_its_rows_in_bounded_blocks(spark):
+    members = spark.range(900).select("id", F.array(F.lit(1.0)).alias("vector"), (F.col("id") % 2).cast("int").alias("part"), F.when(F.col("id") % 3 > 0, F.array(F.lit(0), F.lit(1), F.lit(2))).alias("visits"))
+    left, right = deal_blocks(members, 100)
+    meeting = ["part", "block", "query_block"]
+    for side in (left, right):
+        assert max(r["count"] for r in side.groupBy(*meeting).count().collect()) < 200
+    pairs = left.select(*meeting, "id").join(right.select(*meeting, F.col("id").alias("query")), meeting)
+    assert pairs.count() == pairs.select("id", "query").distinct().count() == 900 * 600
+
+
 def test_neighbour_recall(spark, data_root):
     vectors = usable_vectors(read_table(spark, f"{data_root}/sf0.1", "embeddings"), "vec_id", "embedding")
     rows = vectors.orderBy("id").collect()
