@@ -69,6 +69,34 @@ def pieces(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, pa.Array]]:
         start = stop
 
 
+def segments(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray, pa.Array]]:
+    """Like ``pieces``, but texts longer than a piece are cut at white space.
+
+    Yields the text number of each segment and the segments, in order. Only a
+    single word longer than a piece makes a piece longer.
+    """
+    raw, offsets = text_bytes(texts)
+    cuts, owners = [offsets], [np.arange(len(texts))]
+    for i in np.flatnonzero(np.diff(offsets) > PIECE_BYTES).tolist():
+        at, end = int(offsets[i]) + PIECE_BYTES, int(offsets[i + 1])
+        while at < end:
+            space = np.flatnonzero(SPACES[raw[at : min(end, at + PIECE_BYTES)]])
+            if len(space):
+                at += int(space[0])
+                cuts.append([at])
+                owners.append([i])
+            at += PIECE_BYTES
+    ends = np.sort(np.concatenate(cuts).astype(np.int64), kind="stable")
+    owner = np.sort(np.concatenate(owners))
+    start = 0
+    while start < len(owner):
+        stop = max(start + 1, int(np.searchsorted(ends, ends[start] + PIECE_BYTES, side="right")) - 1)
+        part = raw[ends[start] : ends[stop]]
+        places = np.ascontiguousarray(ends[start : stop + 1] - ends[start])
+        yield owner[start:stop], pa.LargeStringArray.from_buffers(stop - start, pa.py_buffer(places), pa.py_buffer(part))
+        start = stop
+
+
 def prefix_hashes(values: np.ndarray, base: np.uint64) -> np.ndarray:
     """Running sums of value * base**position, with a leading zero."""
     out = np.zeros(len(values) + 1, np.uint64)
