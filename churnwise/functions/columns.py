@@ -23,8 +23,8 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def as_of_literal(as_of: str | dt.datetime | None = None) -> Column:
-    """A timestamp literal without time zone, so results never depend on the
+def as_of_literal(as_of: str | dt.datetime | Column | None = None) -> Column:
+    """A timestamp without time zone, so results never depend on the
     session time zone."""
     value = DEFAULT_AS_OF if as_of is None else as_of
     if isinstance(value, dt.datetime):
@@ -61,7 +61,7 @@ def wall_clock_micros(ts: str | Column) -> Column:
     return days * MICROS_PER_DAY + minutes * 60_000_000 + seconds.cast("long")
 
 
-def days_between(ts: str | Column, as_of: str | dt.datetime | None = None) -> Column:
+def days_between(ts: str | Column, as_of: str | dt.datetime | Column | None = None) -> Column:
     """Whole days from ``ts`` to ``as_of``, rounded down on exact elapsed time.
 
     23:00 to 01:00 the next day is 0; a time after ``as_of`` is negative.

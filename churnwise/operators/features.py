@@ -85,11 +85,11 @@ def has_complaints() -> F.Column:
     return flag(F.col("total_tickets") > 0).alias("has_complaints")
 
 
-def is_high_value(cutoff: float | None) -> F.Column:
+def is_high_value(cutoff: float | F.Column | None) -> F.Column:
     """1 when total_amount is strictly above ``cutoff``."""
     if cutoff is None:
         return F.lit(0).cast("int").alias("is_high_value")
-    return flag(F.col("total_amount") > F.lit(float(cutoff))).alias("is_high_value")
+    return flag(F.col("total_amount") > F.lit(cutoff)).alias("is_high_value")
 
 
 def spend_cutoff(filled: DataFrame, approximate: bool = False, accuracy: int = 10_000) -> float | None:

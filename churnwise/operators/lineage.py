@@ -142,3 +142,31 @@ def manifest_files(manifest: DataFrame) -> DataFrame:
         "version_seq", "job_name", "version_id",
         F.posexplode("files").alias("file_position", "f"),
     ).select("version_seq", "job_name", "version_id", "file_position", "f.type", "f.path", "f.size")
+
+
+def cleanup_plan(listing: DataFrame, manifest: DataFrame, keep: int = RETAINED_VERSIONS) -> DataFrame:
+    """What the landing area and the kept data versions say of every file.
+
+    A file is ``missing`` if a kept version names it but it isn't there,
+    ``unlisted`` if only the landing area knows it, ``intact`` if both agree on
+    its size and else ``altered``. Only unlisted files may go, and of those not
+    the newest of a dataset, which the next version will name.
+    """
+    files = manifest_files(version_retention(manifest, keep)).where(F.col("path").isNotNull())
+    named = files.groupBy("path").agg(
+        F.count_distinct("version_seq").alias("version_count"),
+        F.max(F.struct("version_seq", "size"))["size"].alias("listed_size"),
+    )
+    newest = latest_files(listing).select("path", F.lit(True).alias("newest"))
+    landed = listing.where(F.col("path").isNotNull()).select("path", F.col("size_bytes").alias("landed_size"), F.lit(True).alias("landed"))
+    both = landed.join(newest, "path", "left").join(named, "path", "full")
+    state = (
+        F.when(F.col("landed").isNull(), "missing")
+        .when(F.col("version_count").isNull(), "unlisted")
+        .when(F.col("listed_size") == F.col("landed_size"), "intact")
+        .otherwise("altered")
+    )
+    return both.select(
+        "path", F.coalesce("version_count", F.lit(0)).cast("long").alias("version_count"), "listed_size", "landed_size",
+        state.alias("state"), ((state == "unlisted") & F.col("newest").isNull()).alias("purgeable"),
+    )

@@ -52,10 +52,10 @@ def distinct_transactions(transactions: DataFrame, fields: list[str] = TRANSACTI
     return rows.withColumn("transaction_ts", parse_strict_timestamp("transaction_date")) if "transaction_date" in fields else rows
 
 
-def distinct_tickets(tickets: DataFrame) -> DataFrame:
+def distinct_tickets(tickets: DataFrame, fields: list[str] = TICKET_FIELDS) -> DataFrame:
     """One row per ticket_id among rows with a customer, with ``ticket_ts``."""
     return first_delivery(
-        tickets.where(F.col("customer_id").isNotNull()), "ticket_id", TICKET_FIELDS
+        tickets.where(F.col("customer_id").isNotNull()), "ticket_id", fields
     ).withColumn("ticket_ts", parse_strict_timestamp("ticket_date"))
 
 
@@ -165,4 +165,5 @@ def support_rollup(tickets: DataFrame) -> DataFrame:
 
 
 def ticket_counts(tickets: DataFrame) -> DataFrame:
-    return distinct_tickets(tickets).groupBy("customer_id").agg(ticket_count())
+    # only what the count needs is read and shuffled
+    return distinct_tickets(tickets, ["ticket_id", "customer_id", "ticket_date"]).groupBy("customer_id").agg(ticket_count())

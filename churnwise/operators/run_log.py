@@ -119,3 +119,31 @@ def latest_training_result(log: DataFrame, stage: str = "prepare_train") -> Data
         F.try_element_at("_info", F.lit("best_model")).alias("best_model"),
         F.try_element_at("_info", F.lit("best_auc")).try_cast("double").alias("best_auc"),
     )
+
+
+def run_history(log: DataFrame) -> DataFrame:
+    """One row per job and run: its span, duration, outcome, and what broke it.
+
+    Events are reduced to stages first. A stage counts with the duration of its
+    last event, so a failure that is logged again with its cause counts once.
+    The failed stage is the one that failed first; its error is the first line
+    of the first cause that any of its events gives.
+    """
+    failed_at = F.when(~_success(), F.col("seq"))
+    cause = F.try_element_at("additional_info", F.lit("error"))
+    stages = log.groupBy("job_name", "run_id", "stage").agg(
+        F.min("logged_at").alias("first_logged"), F.max("logged_at").alias("last_logged"),
+        F.max_by("duration_seconds", "seq").alias("seconds"), F.min(failed_at).alias("failed_at"),
+        F.min_by(cause, F.when(cause.isNotNull(), F.col("seq"))).alias("cause"),
+    )
+    runs = stages.groupBy("job_name", "run_id").agg(
+        F.min("first_logged").alias("first_logged"), F.max("last_logged").alias("last_logged"),
+        F.count(F.lit(1)).alias("stage_count"), F.sum("seconds").alias("total_seconds"),
+        F.min_by(F.struct("stage", "cause"), "failed_at").alias("failed"),
+    )
+    return runs.select(
+        "job_name", "run_id", "first_logged", "last_logged", "stage_count", "total_seconds",
+        F.when(F.col("failed").isNull(), SUCCESS).otherwise("failed").alias("outcome"),
+        F.col("failed.stage").alias("failed_stage"),
+        F.substring_index("failed.cause", "\n", 1).alias("error"),
+    )

@@ -180,3 +180,50 @@ def version_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 VERSION_RETENTION_SQL = f"SELECT * FROM {_last_n_sql('data_versions', 10, 'version_seq')}"
+
+
+def landing_cleanup_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which versioned files are missing or altered, and which landed files can go; deletes nothing."""
+    return lineage.cleanup_plan(read_table(spark, data_dir, "landed_files"), _manifest(spark, data_dir))
+
+
+LANDING_CLEANUP_PLAN_SQL = f"""
+WITH kept AS {_last_n_sql('data_versions', 10, 'version_seq')},
+files AS (SELECT version_seq, f.path AS path, f.size AS size FROM (SELECT version_seq, unnest(files) AS f FROM kept)),
+named AS (
+  SELECT path, count(DISTINCT version_seq) AS version_count,
+         max(size) FILTER (version_seq = last_seq) AS listed_size
+  FROM (SELECT *, max(version_seq) OVER (PARTITION BY path) AS last_seq FROM files) WHERE path IS NOT NULL GROUP BY path
+),
+newest AS ({LATEST_FILES_SQL}),
+landed AS (SELECT path, size_bytes FROM landed_files)
+SELECT coalesce(l.path, n.path) AS path, coalesce(version_count, 0) AS version_count, listed_size, l.size_bytes AS landed_size,
+       CASE WHEN l.path IS NULL THEN 'missing' WHEN n.path IS NULL THEN 'unlisted'
+            WHEN listed_size = l.size_bytes THEN 'intact' ELSE 'altered' END AS state,
+       n.path IS NULL AND l.path NOT IN (SELECT path FROM newest) AS purgeable
+FROM landed l FULL JOIN named n ON l.path = n.path"""
+
+
+def run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return run_log.run_history(_log(spark, data_dir))
+
+
+RUN_HISTORY_SQL = """
+WITH stages AS (
+  SELECT job_name, run_id, stage, arg_max_null(duration_seconds, seq) AS seconds FROM stage_runs GROUP BY ALL
+),
+spans AS (
+  SELECT job_name, run_id, min(logged_at) AS first_logged, max(logged_at) AS last_logged, count(DISTINCT stage) AS stage_count,
+         arg_min(stage, seq) FILTER (status <> 'success') AS failed_stage
+  FROM stage_runs GROUP BY ALL
+),
+causes AS (
+  SELECT s.job_name, s.run_id, arg_min(additional_info['error'], seq) AS cause
+  FROM stage_runs r JOIN spans s ON r.job_name = s.job_name AND r.run_id = s.run_id AND r.stage = s.failed_stage
+  WHERE additional_info['error'] IS NOT NULL GROUP BY ALL
+)
+SELECT s.job_name, s.run_id, first_logged, last_logged, stage_count,
+       (SELECT sum(seconds) FROM stages t WHERE t.job_name = s.job_name AND t.run_id = s.run_id) AS total_seconds,
+       CASE WHEN failed_stage IS NULL THEN 'success' ELSE 'failed' END AS outcome,
+       failed_stage, split_part(cause, chr(10), 1) AS error
+FROM spans s LEFT JOIN causes c ON s.job_name = c.job_name AND s.run_id = c.run_id"""

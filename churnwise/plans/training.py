@@ -33,8 +33,9 @@ LR_ROWS_PER_TASK = 500_000
 
 def dealt(df: DataFrame, partitions: int) -> DataFrame:
     """``df`` in ``partitions`` partitions whose rows and their order follow
-    from the customer ids alone, so that a seed draws the same rows on any cluster."""
-    return df.repartition(partitions, "customer_id").sortWithinPartitions("customer_id")
+    from the rows alone, so that a seed draws the same rows on any cluster."""
+    others = [c for c in df.columns if c != "customer_id"]
+    return df.repartition(partitions, "customer_id").sortWithinPartitions("customer_id", *others)
 
 
 @dataclass
@@ -83,6 +84,19 @@ def train_models(
     train = data.where(F.col("split") == "train").drop("split")
     test = data.where(F.col("split") == "test").drop("split").cache()
     n_train, n_test = train.count(), test.count()
+    models = fit_models(train, n_train, max_depth, num_trees, seed, c)
+    return TrainedModels(models, stats, split, test, n_train, n_test, max_depth, num_trees)
+
+
+def fit_models(
+    train: DataFrame,
+    n_train: int,
+    max_depth: int = 10,
+    num_trees: int = 100,
+    seed: int = modeling.SPLIT_SEED,
+    c: float = 1.0,
+) -> dict[str, PipelineModel]:
+    """Both classifiers on ``n_train`` scaled rows."""
     # One gradient pass per iteration: few large tasks keep the per-iteration
     # overhead low. Forest levels aggregate histograms for many trees per
     # row: their tasks grow in number and in size with the rows.
@@ -96,7 +110,7 @@ def train_models(
     }
     lr_rows.unpersist()
     rf_rows.unpersist()
-    return TrainedModels(models, stats, split, test, n_train, n_test, max_depth, num_trees)
+    return models
 
 
 def holdout_predictions(trained: TrainedModels) -> DataFrame:
