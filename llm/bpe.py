@@ -24,14 +24,13 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-import regex
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from llm.corpus import read_table, slice_count, squeeze, unsqueeze
-from llm.hashing import BASE, BASE_INVERSE, mix, powers, prefix_hashes, text_bytes
+from llm.hashing import BASE, BASE_INVERSE, mix, pieces, powers, prefix_hashes, text_bytes
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Bytes of text that one block holds, unless a single document is longer.
@@ -45,13 +44,17 @@ BLOCKS = "block long, doc_ids array<long>, counts array<int>, refs binary, words
 
 @lru_cache
 def character_classes() -> np.ndarray:
-    """The class of every code point: letter, number, white space or other."""
-    points = [chr(i) if not 0xD800 <= i < 0xE000 else "\0" for i in range(0x110000)]
-    text = "".join(points)
+    """The class of every code point: letter, number, white space or other.
+
+    The tokenizer library itself sorts them, as Unicode versions differ: an
+    encoder of single bytes returns only the characters that its pattern matches.
+    """
+    text = "".join(chr(i) for i in range(0x110000) if not 0xD800 <= i < 0xE000)
     out = np.zeros(0x110000, np.uint8)
-    for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\p{White_Space}+")):
-        for m in regex.finditer(pattern, text):
-            out[m.start() : m.end()] = kind
+    for kind, pattern in ((LETTER, r"\p{L}"), (NUMBER, r"\p{N}"), (SPACE, r"\s")):
+        encoder = tiktoken.Encoding("characters", pat_str=pattern, mergeable_ranks={bytes([b]): b for b in range(256)}, special_tokens={})
+        matched = bytes(encoder.encode_ordinary(text)).decode()
+        out[np.frombuffer(matched.encode("utf-32-le"), np.uint32)] = kind
     return out
 
 
@@ -87,8 +90,8 @@ def word_starts(points: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts[:n])
 
 
-def split_block(doc_ids: pa.Array, texts: pa.Array, place: tuple[int, int]) -> dict:
-    """A block of documents; ``place``, its partition and number there, tells equal blocks apart."""
+def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of some texts start in their joined bytes, with the end, and the hash of each word."""
     raw, offsets = text_bytes(texts)
     leads = np.flatnonzero((raw & 0xC0) != 0x80)  # the first byte of each character
     points = np.frombuffer(raw.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32)
@@ -96,7 +99,15 @@ def split_block(doc_ids: pa.Array, texts: pa.Array, place: tuple[int, int]) -> d
     starts = word_starts(points, np.unique(firsts[:-1][firsts[:-1] < len(points)]))
     at = np.append(leads[starts], len(raw))
     sums = prefix_hashes(raw.astype(np.uint64) + np.uint64(1), BASE)
-    hashes = (sums[at[1:]] - sums[at[:-1]]) * powers(BASE_INVERSE, len(raw) + 1)[at[:-1]]
+    return at, (sums[at[1:]] - sums[at[:-1]]) * powers(BASE_INVERSE, len(raw) + 1)[at[:-1]]
+
+
+def split_block(doc_ids: pa.Array, texts: pa.Array, place: tuple[int, int]) -> dict:
+    """A block of documents; ``place``, its partition and number there, tells equal blocks apart."""
+    raw, offsets = text_bytes(texts)
+    found = [(offsets[start], *split_words(piece)) for start, piece in pieces(texts)]
+    at = np.concatenate([start + own[:-1] for start, own, _ in found] + [[len(raw)]]).astype(np.int64)
+    hashes = np.concatenate([own for *_, own in found])
     _, first, refs = np.unique(hashes, return_index=True, return_inverse=True)
     order = np.argsort(first)  # common words come early, which makes small numbers
     rank = np.empty(len(order), np.uint32)

@@ -87,8 +87,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     """The rows of ``docs`` without any benchmark window."""
     key = F.xxhash64(F.col("doc_id").cast("string"), F.col("text"))
     keyed = docs.select(key.alias("doc_id"), "text")
-    dirty = contamination_report(keyed, benchmark, window).where("n_hit > 0").select(F.col("doc_id").alias("_key")).distinct()
-    return docs.join(dirty, key == F.col("_key"), "left_anti")
+    dirty = contamination_report(keyed, benchmark, window).where("n_hit > 0").select(F.col("doc_id").alias("key")).distinct()
+    return docs.select(F.struct("*").alias("row"), key.alias("key")).join(dirty, "key", "left_anti").select("row.*")
 
 
 def report_documents(spark: SparkSession, folder: str) -> DataFrame:

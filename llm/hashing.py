@@ -22,7 +22,7 @@ SPACES[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 MARKS = np.zeros(256, bool)
 MARKS[[i for i in range(128) if not chr(i).isalnum()]] = True
 #: Bytes of text that are worked on at a time; the arrays behind one byte take about 60 more.
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 1 << 20
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 

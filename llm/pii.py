@@ -52,7 +52,7 @@ BASE_KINDS = (
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", r"^\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?[ .-]", "phone|tel|call|mobile|fax", "+"),
 )
 LOOSE_KINDS = (
-    Kind("spelled_email", r"(?<![A-Za-z0-9._-])[A-Za-z0-9._-]{2,40} ?[\[(]at[\])] ?[A-Za-z0-9-]{2,40}(?:(?: ?[\[(]dot[\])] ?|\.)[A-Za-z0-9-]{2,20})+", r"[A-Za-z]{2,6}$", "mail|contact|write|address", "at"),
+    Kind("spelled_email", r"(?<![A-Za-z0-9._-])[A-Za-z0-9._-]{2,40} ?[\[(]at[\])] ?[A-Za-z0-9-]{2,40}(?:(?: ?[\[(]dot[\])] ?|\.)[A-Za-z0-9-]{2,20})++", r"[A-Za-z]{2,6}$", "mail|contact|write|address", "at"),
     Kind("national_phone", r"(?<![0-9+(). -])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])", r"^\([0-9]{3}\)|-", "phone|tel|call|mobile|fax", "-"),
     Kind("identity_number", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", r"^[0-8]", "ssn|social|security|identity|id", "-"),
 )

@@ -179,7 +179,7 @@ def joined_spans(spans: Column) -> Column:
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
-    """All columns of ``docs`` and ``secrets``, the spans found in ``text``."""
+    """``docs`` with ``secrets``, the spans found in ``text``, in place of any column of that name."""
     return docs.withColumn("secrets", secret_spans(F.col("text").cast("string")))
 
 
@@ -195,11 +195,11 @@ def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
             F.greatest(done, span["end"]).alias("done"),
         )
 
-    found = find_secrets(docs.select("*"))
+    found = docs.select(F.struct("*").alias("row"), F.col("text").cast("string").alias("text")).withColumn("secrets", secret_spans(F.col("text")))
     start = F.struct(F.lit("").alias("text"), F.lit(0).alias("done"))
     rest = lambda s: F.concat(s["text"], F.expr("text").substr(s["done"] + 1, F.length("text")))
     redacted = F.when(F.size("secrets") > 0, F.aggregate("secrets", start, piece, rest)).otherwise(F.col("text"))
-    return found.withColumn("text", redacted).select(*docs.columns)
+    return found.select(F.col("row").withField("text", redacted).alias("row")).select("row.*")
 
 
 def scan_documents(spark: SparkSession, folder: str) -> DataFrame:

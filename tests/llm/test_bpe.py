@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import struct
 
 import pytest
@@ -57,3 +58,12 @@ def test_whole_table(spark, small_dir, library):
     texts = {r.doc_id: r.text for r in read_table(spark, small_dir, "documents").collect()}
     got = {r.doc_id: tuple(r)[1:] for r in tokenize_documents(spark, small_dir).collect()}
     assert got == {k: expected(library, t) for k, t in texts.items()}
+
+
+def test_characters_of_all_planes(spark, vocabulary, library):
+    """Rare and unassigned characters between letters, numbers and blanks, made up for the test."""
+    draw = random.Random(11)
+    texts = ["".join(draw.choice(["a", "1", " ", "'s", chr(draw.choice([draw.randrange(0x20, 0xD800), draw.randrange(0xE000, 0x110000)]))]) for _ in range(400)) for _ in range(120)]
+    texts.append("a\U0003d167b 1\U0003d1672 \U0003d167")
+    got = encode_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), vocabulary).collect()
+    assert {r.doc_id: tuple(r)[1:] for r in got} == {i: expected(library, t) for i, t in enumerate(texts)}
