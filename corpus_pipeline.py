@@ -31,8 +31,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Keep the document with the smallest id of each near-duplicate group, and of repeated rows one."""
     key = F.xxhash64(F.col("doc_id"), F.col("text"))
     groups = group_similar(docs.select(F.struct("doc_id", key.alias("key")).alias("doc_id"), "text"))
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id.key").alias("_key")).distinct()
-    return docs.withColumn("_key", key).join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
+    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id.key").alias("key")).distinct()
+    return docs.select(F.struct("*").alias("row"), key.alias("key")).join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
