@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from churnwise.functions.columns import days_between, parse_strict_timestamp
 from churnwise.operators import cleaning, features, rollups
 from churnwise.plans import sql_parts as q
+from churnwise.session import storage_root
 from churnwise.sources.schemas import (
     CUSTOMER_SOURCE_COLUMNS,
     SUPPORT_MEASURES,
@@ -288,8 +289,15 @@ SELECT customer_id, CASE WHEN tenure_months + 1 <> 0 THEN total_tickets / (tenur
 FROM filled"""
 
 
+def _total_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(customer_id, total_amount), computed once: sums of doubles differ in
+    their last digits between runs, which could move a customer across the cutoff."""
+    storage_root(spark)
+    return _filled(spark, data_dir).select("customer_id", "total_amount").checkpoint()
+
+
 def global_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
-    cutoff = features.spend_cutoff(_filled(spark, data_dir))
+    cutoff = features.spend_cutoff(_total_amounts(spark, data_dir))
     return spark.createDataFrame([(cutoff,)], "p80 double")
 
 
@@ -302,7 +310,7 @@ def approx_global_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def is_high_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    filled = _filled(spark, data_dir).select("customer_id", "total_amount")
+    filled = _total_amounts(spark, data_dir)
     cutoff = features.spend_cutoff(filled)
     return filled.select("customer_id", features.is_high_value(cutoff))
 

@@ -15,10 +15,10 @@ from churnwise.operators import cleaning, evaluation, modeling
 from churnwise.operators.features import FeatureBuild, build_customer_features
 from churnwise.plans import model_registry, training
 from churnwise.plans import sql_parts as q
-from churnwise.session import new_work_dir, storage_root, table_state
+from churnwise.session import new_work_dir, storage_root
 from churnwise.sources import csv_io, feature_store
 from churnwise.sources.schemas import MODEL_FEATURES, SCORES
-from churnwise.sources.tables import read_current_customers, read_table, table_path
+from churnwise.sources.tables import read_current_customers, read_table
 
 DEFAULT_MAX_DEPTH = 10
 # customer_id, churn_probability, prediction
@@ -37,9 +37,7 @@ def feature_build(spark: SparkSession, data_dir: str, as_of: str | None = None)
 
 def fitted(spark: SparkSession, data_dir: str, max_depth: int = DEFAULT_MAX_DEPTH):
     """(FeatureBuild, TrainedModels) for ``data_dir``, trained once per application and state of its tables."""
-    tables = ("customer_accounts", "account_transactions", "support_tickets")
-    state = tuple(table_state(spark, table_path(data_dir, name)) for name in tables)
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), state, max_depth)
+    key = (*model_registry.data_state(spark, data_dir), max_depth)
     if key not in _fitted:
         storage_root(spark)
         build = feature_build(spark, data_dir)

@@ -107,3 +107,17 @@ def test_scaler_can_be_fitted_on_training_rows_only(spark, fitted):
     expected = modeling.fit_scaler(matrix)
     assert train_only.scaler.means["income"] == pytest.approx(expected.means["income"])
     assert train_only.scaler.means["income"] != pytest.approx(trained.scaler.means["income"])
+
+
+def test_scores_follow_a_new_delivery(spark, small_dir, scratch):
+    """The models saved for a folder are not used once its transactions have changed."""
+    import shutil
+
+    from churnwise.plans import model_registry
+
+    for name in model_registry.TRAINED_ON:
+        shutil.copy(os.path.join(small_dir, f"{name}.parquet"), scratch)
+    model_registry.remember(spark, scratch, "models", "features")
+    assert model_registry.recall(spark, scratch).models == "models"
+    spark.read.parquet(f"{scratch}/support_tickets.parquet").limit(3).toPandas().to_parquet(f"{scratch}/support_tickets.parquet")
+    assert model_registry.recall(spark, scratch) is None
