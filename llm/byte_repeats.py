@@ -1,14 +1,13 @@
 """Exact substring deduplication on bytes: drop every long string that occurs more than once.
 
-The suffixes of the corpus are sorted only as deep and as far as the answer
-needs, by refining buckets. The first buckets hold suffixes that start with the
-same GRAM bytes, sampled so that every string of LENGTH bytes has one inside.
-A bucket with one suffix is final. The others are refined by the identifiers of
-what lies at later offsets, first for the whole surroundings at once, then for
-the single suffixes whose buckets still differ.
+A string of LENGTH bytes is looked up by the GRAM bytes inside it with the
+smallest hash, which equal strings share. Strings whose sampled bytes occur once
+are unique. The others are told apart by a hash of their whole surroundings, and
+where these differ, string by string; see ``llm.repeats``.
 
 Null and empty texts have no bytes. Every input row gives one output row; rows
 that repeat both id and text count as two documents and remove each other.
+Texts of any length are taken whole.
 """
 
 from __future__ import annotations

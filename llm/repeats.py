@@ -14,96 +14,45 @@ are as many windows as units, far too many to shuffle, so they meet in steps:
 
 Documents are first brought together in slices by their own hash. A slice sends
 each different gram, surroundings or window once, with its first place, however
-many of its documents share it; grams and windows are dealt by their own hash.
-So a passage that a third of all documents share costs one record a slice, and
-the windows at its ends, which differ in each document, spread over all tasks.
-The answers name no records: they are a byte for each record sent, in the order
-in which the slice finds its records again from its texts. Records travel
-packed in binary columns, one row for each pair of slices.
+many of its documents share it; Spark deals the rows by the hash of the gram or
+window. So a passage that a third of all documents share costs one row a slice,
+and the windows at its ends, which differ in each document, spread over all
+tasks. Rows grow with the text, whatever the number of slices. Only repeats are
+answered: an answer names the slice and the number of the row in what it sent,
+which the slice finds again from its texts.
+
+Texts count as equal when two 64-bit hashes agree: that of the gram and that of
+the surroundings or window around it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from llm.corpus import slice_count, squeeze, stored, unsqueeze
+from llm.corpus import slice_count, stored
 from llm.hashing import BASE, BASE_INVERSE, Words, mix, pieces, powers, prefix_hashes, sliding_min, text_bytes
 
-PACKED = "slice int, data binary, source int, step int"
-#: Bytes of each field of a packed record; PLACE goes along where the first occurrence counts.
-GRAM = {"key": 5, "around": 8, "crowded": 1}
-WINDOW = {"hash": 8}
-PLACE = {"doc": 8, "start": 4}
+GRAMS = "slice int, record int, key long, around long, crowded boolean"
+WINDOWS = "slice int, record int, key long, hash long"
+#: Goes along where the first occurrence counts.
+PLACE = ", doc long, start int"
 #: Different surroundings of one gram that a slice sends; of more, it sends only that they differ.
 CROWD = 4
 #: Answers about surroundings: they occur elsewhere; their single windows have to be compared.
 AGAIN, ASK = 1, 2
 
 
-def pack(fields: dict[str, int], **values: np.ndarray) -> bytes:
-    """Records as byte planes, lowest bytes first, which compress well."""
-    return squeeze(b"".join(np.ascontiguousarray(values[f].astype("<i8" if f == "doc" else "<u8")).view(np.uint8).reshape(-1, 8)[:, :n].T.tobytes() for f, n in fields.items()))
-
-
-def unpack_rows(fields: dict[str, int], data: list[bytes]) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    """All records of some packed rows, one array per field, and where each row's records start and end."""
-    width = sum(fields.values())
-    data = [unsqueeze(x) for x in data]
-    ends = np.append(0, np.cumsum([len(x) // width for x in data], dtype=np.int64))
-    out = {f: np.zeros((ends[-1], 8), np.uint8) for f in fields}
-    for x, start, end in zip(data, ends[:-1], ends[1:]):
-        planes = np.frombuffer(x, np.uint8).reshape(width, end - start)
-        row = 0
-        for f, size in fields.items():
-            out[f][start:end, :size] = planes[row : row + size].T
-            row += size
-    return {f: x.view("<i8" if f in PLACE else "<u8").ravel() for f, x in out.items()}, ends
-
-
-def unpack(fields: dict[str, int], data: list[bytes]) -> dict[str, np.ndarray]:
-    return unpack_rows(fields, data)[0]
-
-
-def deal(fields: dict[str, int], slices: np.ndarray, **values: np.ndarray) -> pa.Table:
-    """One packed row for each slice that gets records."""
-    order = np.argsort(slices, kind="stable")
-    names, starts = np.unique(slices[order], return_index=True)
-    ends = np.append(starts[1:], len(order))
-    rows = [pack(fields, **{f: v[order[a:b]] for f, v in values.items()}) for a, b in zip(starts, ends)]
-    return pa.table({"slice": pa.array(names, pa.int32()), "data": pa.array(rows, pa.binary())})
-
-
-def signed(table: pa.Table, source: int, step: int) -> pa.Table:
-    """Packed rows with the slice they come from and the step they belong to."""
-    for name, value in (("source", source), ("step", step)):
-        table = table.append_column(name, pa.array(np.full(len(table), value), pa.int32()))
-    return table
-
-
-def answer(table: pa.Table, step: int, ends: np.ndarray, verdicts: np.ndarray) -> pa.Table:
-    """A byte for each record, back to where its row came from; rows of zeros are left out."""
-    parts = zip(table["source"].to_pylist(), ends[:-1], ends[1:])
-    rows = [(home, squeeze(verdicts[a:b].tobytes())) for home, a, b in parts if verdicts[a:b].any()]
-    back = pa.table({"slice": pa.array([home for home, _ in rows], pa.int32()), "data": pa.array([x for _, x in rows], pa.binary())})
-    return signed(back, table["slice"][0].as_py(), step)
-
-
-def answers(found: pa.Table, step: int, slices: np.ndarray) -> np.ndarray:
-    """The byte that came back for each record dealt to ``slices``."""
-    out = np.zeros(len(slices), np.uint8)
-    order = np.argsort(slices, kind="stable")
-    dealt = slices[order]
-    for source, own, data in zip(found["source"].to_pylist(), found["step"].to_pylist(), found["data"].to_pylist()):
-        if own == step:
-            verdicts = np.frombuffer(unsqueeze(data), np.uint8)
-            start = np.searchsorted(dealt, source)
-            out[order[start : start + len(verdicts)]] = verdicts
+def answers(found: pa.Table, step: int, sent: int) -> np.ndarray:
+    """The answer to each of the ``sent`` rows of a step, 0 where none came."""
+    out = np.zeros(sent, np.uint8)
+    own = found["step"].to_numpy() == step
+    out[found["record"].to_numpy()[own]] = found["verdict"].to_numpy()[own]
     return out
 
 
@@ -114,14 +63,6 @@ def changes(*keys: np.ndarray) -> np.ndarray:
     return out
 
 
-def alike(*keys: np.ndarray) -> np.ndarray:
-    """A number for each record, the same for equal ones."""
-    order = np.lexsort(keys)
-    out = np.zeros(len(order), np.int64)
-    out[order] = np.cumsum(changes(*(k[order] for k in keys))) - 1
-    return out
-
-
 @dataclass(frozen=True)
 class Units:
     """A batch of documents as units with hashes: where each document starts, and their running sums."""
@@ -198,8 +139,17 @@ class RepeatFinder:
         first[group[lead]] = lead
         return (doc != doc[first[group]]) | (start != start[first[group]])
 
-    def fields(self, own: dict[str, int]) -> dict[str, int]:
-        return own | PLACE if self.earlier else own
+    def again(self, *same: str) -> Column:
+        """``repeated`` for the rows of all slices, of which those with equal columns ``same`` are equal."""
+        group = Window.partitionBy(*same)
+        return F.rank().over(group.orderBy("doc", "start")) > 1 if self.earlier else F.count("*").over(group) > 1
+
+    def rows(self, source: int, places: dict[str, np.ndarray], **values: np.ndarray) -> pa.Table:
+        """What a slice sends, numbered; ``places`` hold the document and start of each row."""
+        n = len(places["start"])
+        columns = {"slice": np.full(n, source, np.int32), "record": np.arange(n, dtype=np.int32)}
+        columns |= {f: v.view(np.int64) if v.dtype == np.uint64 else v for f, v in values.items()}
+        return pa.table(columns | ({"doc": places["doc"], "start": places["start"].astype(np.int32)} if self.earlier else {}))
 
 
 @dataclass(frozen=True)
@@ -208,7 +158,6 @@ class Stretches:
 
     finder: RepeatFinder
     texts: pa.Table
-    slices: int
     records: dict[str, np.ndarray]
     #: The number of each record's surroundings, and for each of these its first record and whether its gram is crowded.
     kind: np.ndarray
@@ -218,7 +167,7 @@ class Stretches:
     sent: np.ndarray
 
     @classmethod
-    def of(cls, finder: RepeatFinder, texts: pa.Table, slices: int) -> Stretches:
+    def of(cls, finder: RepeatFinder, texts: pa.Table) -> Stretches:
         found = []
         for first, piece in pieces(texts["text"]):
             found.append(finder.sample(piece))
@@ -232,21 +181,16 @@ class Stretches:
         new_gram = changes(r["key"][head])
         gram = np.cumsum(new_gram) - 1
         crowded = np.bincount(gram)[gram] > CROWD
-        return cls(finder, texts, slices, r, np.cumsum(new) - 1, head, crowded, np.flatnonzero(~crowded | new_gram))
-
-    def targets(self) -> np.ndarray:
-        """The slice of each gram that is sent."""
-        return ((self.records["key"][self.head[self.sent]] >> np.uint64(40)) % np.uint64(self.slices)).astype(np.int64)
+        return cls(finder, texts, r, np.cumsum(new) - 1, head, crowded, np.flatnonzero(~crowded | new_gram))
 
     def send(self) -> pa.Table:
-        fields, first = self.finder.fields(GRAM), self.head[self.sent]
-        records = {f: self.crowded[self.sent] if f == "crowded" else self.records[f][first] for f in fields}
-        return signed(deal(fields, self.targets(), **records), self.texts["slice"][0].as_py(), 0)
+        first = {f: v[self.head[self.sent]] for f, v in self.records.items()}
+        return self.finder.rows(self.texts["slice"][0].as_py(), first, key=first["key"], around=first["around"], crowded=self.crowded[self.sent])
 
     def settle(self, found: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """Which records are repeated as a whole, and which have to compare their windows."""
         verdict = np.zeros(len(self.head), np.uint8)
-        verdict[self.sent] = answers(found, 0, self.targets())
+        verdict[self.sent] = answers(found, 0, len(self.sent))
         verdict[self.crowded] = ASK
         verdict = verdict[self.kind]
         again = self.finder.repeated(self.kind, self.records) | (verdict & AGAIN > 0)
@@ -261,9 +205,9 @@ class Stretches:
             own = np.flatnonzero(asks & (r["text"] >= first) & (r["text"] < first + len(piece)))
             hashes, owner = self.finder.windows(piece, r["text"][own] - first, r["start"][own], r["count"][own])
             step = np.arange(len(owner)) - np.searchsorted(owner, owner)
-            out.append({"hash": hashes, "text": r["text"][own][owner], "doc": r["doc"][own][owner], "start": r["start"][own][owner] + step})
+            out.append({"hash": hashes, "key": r["key"][own][owner], "text": r["text"][own][owner], "doc": r["doc"][own][owner], "start": r["start"][own][owner] + step})
         w = {f: np.concatenate([x[f] for x in out]) for f in out[0]}
-        order = np.lexsort((w["start"], w["doc"], w["hash"])) if self.finder.earlier else np.argsort(w["hash"])
+        order = np.lexsort((w["start"], w["doc"], w["key"], w["hash"]) if self.finder.earlier else (w["key"], w["hash"]))
         return {f: v[order] for f, v in w.items()}
 
 
@@ -276,47 +220,32 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 
 def find_repeats(docs: DataFrame, finder: RepeatFinder) -> DataFrame:
-    """The answers about all grams and windows that the slices of keyed ``docs`` send."""
-    slices = slice_count(docs.sparkSession)
+    """The answers about all grams and windows that the slices of keyed ``docs`` send: slice, step, record, verdict."""
+    place = PLACE if finder.earlier else ""
 
     def send(texts: pa.Table) -> pa.Table:
-        return Stretches.of(finder, texts, slices).send()
-
-    def settle(table: pa.Table) -> pa.Table:
-        r, ends = unpack_rows(finder.fields(GRAM), table["data"].to_pylist())
-        verdicts = np.zeros(ends[-1], np.uint8)
-        gram = alike(r["key"])
-        crowded = np.bincount(gram, r["crowded"]) > 0
-        shared = np.flatnonzero((np.bincount(gram)[gram] > 1) & (r["crowded"] == 0))
-        r, gram = {f: v[shared] for f, v in r.items()}, gram[shared]
-        around = alike(r["around"], gram)
-        sample = np.unique(around, return_index=True)[1]
-        again = finder.repeated(around, r)
-        branching = crowded | (np.bincount(gram[sample], minlength=len(crowded)) > 1)
-        # each different surroundings of a branching gram are asked for once at least
-        speaks = ~again if finder.earlier else np.isin(np.arange(len(gram)), sample)
-        verdicts[shared] = AGAIN * again + ASK * (branching[gram] & speaks)
-        return answer(table, 0, ends, verdicts)
+        return Stretches.of(finder, texts).send()
 
     def ask(texts: pa.Table, found: pa.Table) -> pa.Table:
-        own = Stretches.of(finder, texts, slices)
+        own = Stretches.of(finder, texts)
         windows = own.windows(own.settle(found)[1])
-        first = np.flatnonzero(changes(windows["hash"]))
-        fields = finder.fields(WINDOW)
-        dealt = deal(fields, window_slices(windows["hash"][first], slices), **{f: windows[f][first] for f in fields})
-        return signed(dealt, texts["slice"][0].as_py(), 1)
-
-    def compare(table: pa.Table) -> pa.Table:
-        r, ends = unpack_rows(finder.fields(WINDOW), table["data"].to_pylist())
-        return answer(table, 1, ends, finder.repeated(alike(r["hash"]), r).astype(np.uint8))
-
-    settled = stored(docs.groupBy("slice").applyInArrow(send, PACKED).groupBy("slice").applyInArrow(settle, PACKED), "repeats")
-    asked = docs.groupBy("slice").cogroup(settled.groupBy("slice")).applyInArrow(ask, PACKED)
-    return settled.union(asked.groupBy("slice").applyInArrow(compare, PACKED))
+        first = np.flatnonzero(changes(windows["hash"], windows["key"]))
+        windows = {f: v[first] for f, v in windows.items()}
+        return finder.rows(texts["slice"][0].as_py(), windows, key=windows["key"], hash=windows["hash"])
 
+    gram, same = Window.partitionBy("key"), Window.partitionBy("key", "around", "crowded")
+    # each different surroundings of a branching gram are asked for once at least
+    speaks = ~F.col("again") if finder.earlier else F.col("slice") == F.min("slice").over(same)
+    branching = F.max("crowded").over(gram) | (F.min("around").over(gram) != F.max("around").over(gram))
+    grams = docs.groupBy("slice").applyInArrow(send, GRAMS + place).repartition("key")
+    grams = grams.withColumn("again", finder.again("key", "around", "crowded")).withColumn("speaks", speaks).withColumn("branching", branching)
+    verdict = F.when(F.col("again"), AGAIN).otherwise(0) + F.when(F.col("branching") & F.col("speaks"), ASK).otherwise(0)
+    settled = grams.where(~F.col("crowded")).select("slice", F.lit(0).alias("step"), "record", verdict.alias("verdict"))
+    settled = stored(settled.where("verdict > 0"), "repeats")
 
-def window_slices(hashes: np.ndarray, slices: int) -> np.ndarray:
-    return (hashes % np.uint64(slices)).astype(np.int64)
+    windows = docs.groupBy("slice").cogroup(settled.groupBy("slice")).applyInArrow(ask, WINDOWS + place)
+    compared = windows.withColumn("again", finder.again("hash", "key")).where("again")
+    return settled.union(compared.select("slice", F.lit(1), "record", F.lit(AGAIN)))
 
 
 def report_repeats(docs: DataFrame, finder: RepeatFinder, report: Callable[[pa.Array, np.ndarray, np.ndarray], dict[str, list]], result: str) -> DataFrame:
@@ -324,17 +253,17 @@ def report_repeats(docs: DataFrame, finder: RepeatFinder, report: Callable[[pa.A
 
     Returns doc_id and the columns of ``report``, a row for each row of ``docs``.
     """
-    rows, slices = keyed(docs), slice_count(docs.sparkSession)
+    rows = keyed(docs)
     found = find_repeats(rows, finder)
 
     def finish(texts: pa.Table, found: pa.Table) -> pa.Table:
-        own = Stretches.of(finder, texts, slices)
+        own = Stretches.of(finder, texts)
         again, asks = own.settle(found)
         runs = {f: own.records[f][again] for f in ("text", "start", "count")}
         windows = own.windows(asks)
-        new = changes(windows["hash"])
+        new = changes(windows["hash"], windows["key"])
         group = np.cumsum(new) - 1
-        elsewhere = answers(found, 1, window_slices(windows["hash"][new], slices)) > 0
+        elsewhere = answers(found, 1, int(new.sum())) > 0
         hits = np.flatnonzero(finder.repeated(group, windows) | elsewhere[group])
         windows["count"] = np.ones(len(group), np.int64)
         runs = {f: np.concatenate([v, windows[f][hits]]) for f, v in runs.items()}

@@ -9,7 +9,7 @@ of WINDOW words at the branch are compared one by one.
 
 Null and empty texts have no words. Every input row gives one output row; rows
 that repeat both id and text are one document, so neither removes the other,
-and a null id counts as the smallest.
+and a null id counts as the smallest. Texts of any length are taken whole.
 """
 
 from __future__ import annotations

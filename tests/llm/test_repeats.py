@@ -8,7 +8,7 @@ import pyarrow as pa
 
 from llm.byte_repeats import LENGTH, deduplicate_documents as deduplicate_bytes, drop_repeated_bytes
 from llm.corpus import read_table
-from llm.repeats import GRAM, RepeatFinder, Stretches, unpack, word_units
+from llm.repeats import GRAMS, PLACE, RepeatFinder, Stretches, keyed, word_units
 from llm.word_repeats import WINDOW, deduplicate_documents as deduplicate_words, drop_repeated_words
 
 SCHEMA = "doc_id long, text string, slice string"
@@ -83,13 +83,24 @@ def test_a_passage_in_every_document_is_sent_once_a_slice():
     for count in (50, 500):
         texts = [" ".join([*(str(draw.random()) for _ in range(3)), passage, str(draw.random())]) for _ in range(count)]
         table = pa.table({"doc": list(range(count)), "slice": [0] * count, "text": texts})
-        own = Stretches.of(RepeatFinder(word_units, 6, 3, True), table, 1)
-        records = unpack(own.finder.fields(GRAM), own.send()["data"].to_pylist())
-        inside = {k & (1 << 40) - 1 for k, n in Counter(own.records["key"].tolist()).items() if n >= count // 2}
-        sent[count] = sum(k in inside for k in records["key"].tolist())
+        own = Stretches.of(RepeatFinder(word_units, 6, 3, True), table)
+        inside = {k for k, n in Counter(own.records["key"].view("i8").tolist()).items() if n >= count // 2}
+        sent[count] = sum(k in inside for k in own.send()["key"].to_pylist())
     assert 0 < sent[500] <= 2 * sent[50]
 
 
+def test_rows_follow_the_text_and_not_the_slices(spark):
+    """More slices only repeat what several of them share; each sampled gram is sent as one row."""
+    rows = [(i, " ".join(random.Random(i).choices("abcdefghijklmnopqrstuvwxyz", k=60)), "x") for i in range(200)]
+    docs, finder, sent = spark.createDataFrame(rows, SCHEMA), RepeatFinder(word_units, 20, 10, True), {}
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    for partitions in (2, 16):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        sent[partitions] = keyed(docs).groupBy("slice").applyInArrow(lambda t: Stretches.of(finder, t).send(), GRAMS + PLACE).count()
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert 0 < sent[2] == sent[16]
+
+
 def test_hot_passages_match_brute_force(spark):
     """Made-up texts that share one passage, more in each slice than it sends surroundings for."""
     draw = random.Random(7)
