@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +35,22 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def small_batches(spark: SparkSession, size: str = "8m") -> Iterator[None]:
+    """Jobs that run inside hand rows to Python in batches of about ``size``, for rows that are long.
+
+    A batch lies in memory several times over, in the executor and in its
+    Python worker; Spark's own limit is 64 MB.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name, "64m")
+    spark.conf.set(name, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def squeeze(data: bytes) -> bytes:
     """Packed columns for a shuffle, whose own compression does not shorten frequent bytes."""
     return zstandard.ZstdCompressor(level=1).compress(data)

@@ -23,6 +23,8 @@ MARKS = np.zeros(256, bool)
 MARKS[[i for i in range(128) if not chr(i).isalnum()]] = True
 #: Bytes of text that are worked on at a time; the arrays behind one byte take about 60 more.
 PIECE_BYTES = 1 << 20
+#: The same where whole texts are kept together; small arrays stay in the processor's cache.
+BATCH_BYTES = 1 << 18
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -57,14 +59,14 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
 
 
 def pieces(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, pa.Array]]:
-    """Slices of a batch of about PIECE_BYTES each, with the index of their first text."""
+    """Slices of a batch of about BATCH_BYTES each, with the index of their first text."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     ends = text_bytes(texts)[1][1:] if len(texts) else np.zeros(0, np.int64)
     start = 0
     while start < len(texts):
         least = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, least + PIECE_BYTES, side="right")))
+        stop = max(start + 1, int(np.searchsorted(ends, least + BATCH_BYTES, side="right")))
         yield start, texts.slice(start, stop - start)
         start = stop
 
