@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
@@ -24,33 +24,38 @@ def slice_count(spark: SparkSession) -> int:
     return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Jobs that run inside use this setting of the session."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Jobs that run inside hand long rows to Python in batches of about 8 MB.
+
+    A batch lies in memory several times over, in the executor and in its
+    Python worker; Spark's own limit is 64 MB.
+    """
+    return setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a table into a new shared folder and read it back.
 
     This cuts the lineage: later stages survive a lost executor without
-    computing the table again.
+    computing the table again. Shuffle files behind the table go at once.
     """
     path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    with setting(df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-@contextmanager
-def small_batches(spark: SparkSession, size: str = "8m") -> Iterator[None]:
-    """Jobs that run inside hand rows to Python in batches of about ``size``, for rows that are long.
-
-    A batch lies in memory several times over, in the executor and in its
-    Python worker; Spark's own limit is 64 MB.
-    """
-    name = "spark.sql.execution.arrow.maxBytesPerBatch"
-    before = spark.conf.get(name, "64m")
-    spark.conf.set(name, size)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
 def squeeze(data: bytes) -> bytes:
     """Packed columns for a shuffle, whose own compression does not shorten frequent bytes."""
     return zstandard.ZstdCompressor(level=1).compress(data)
