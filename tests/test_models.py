@@ -121,3 +121,12 @@ def test_scores_follow_a_new_delivery(spark, small_dir, scratch):
     assert model_registry.recall(spark, scratch).models == "models"
     spark.read.parquet(f"{scratch}/support_tickets.parquet").limit(3).toPandas().to_parquet(f"{scratch}/support_tickets.parquet")
     assert model_registry.recall(spark, scratch) is None
+
+
+def test_a_forest_on_millions_of_rows_grows_in_few_tasks(spark, monkeypatch):
+    tasks = []
+    monkeypatch.setattr(training.modeling, "fit_pipeline", lambda rows, estimator: tasks.append(rows.rdd.getNumPartitions()))
+    train = spark.createDataFrame([("C1", 1)], "customer_id string, churn long")
+    for rows in (10_000, 4_800_000, 50_000_000):
+        training.fit_models(train, rows)
+    assert tasks[1::2] == [11, 24, 100]
