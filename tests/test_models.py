@@ -116,7 +116,7 @@ def test_scores_follow_a_new_delivery(spark, small_dir, scratch):
     from churnwise.plans import model_registry
 
     for name in model_registry.TRAINED_ON:
-        shutil.copy(os.path.join(small_dir, f"{name}.parquet"), scratch)
+        shutil.copyfile(os.path.join(small_dir, f"{name}.parquet"), f"{scratch}/{name}.parquet")
     model_registry.remember(spark, scratch, "models", "features")
     assert model_registry.recall(spark, scratch).models == "models"
     spark.read.parquet(f"{scratch}/support_tickets.parquet").limit(3).toPandas().to_parquet(f"{scratch}/support_tickets.parquet")
