@@ -37,6 +37,22 @@ def test_rollup_combines_before_each_shuffle(spark, small_dir):
     assert "Exchange hashpartitioning(customer_id" in plan
 
 
+def test_rollup_sorts_by_a_number_before_the_key(spark, small_dir):
+    """Keys that begin alike are slow to compare, so a hash of them decides first."""
+    plan = _plan(rollups.transaction_rollup(read_table(spark, small_dir, "account_transactions")))
+    assert "Sort [transaction_id_hash#" in plan
+    assert "ObjectHashAggregate(keys=[customer_id_hash#" in plan or "ObjectHashAggregate(key=[customer_id_hash#" in plan
+
+
+def test_landing_files_moves_no_rows(spark, small_dir):
+    from churnwise.sources import snapshots
+
+    numbered = snapshots.in_numbered_order(read_table(spark, small_dir, "account_transactions"))
+    plan = _plan(numbered)
+    assert "rangepartitioning" not in plan and "hashpartitioning" not in plan and "Sort" not in plan
+    assert numbered.select("seq").distinct().count() == numbered.count()
+
+
 def test_features_ignore_partition_count(spark, data_root):
     data_dir = os.path.join(data_root, "odd")
     spark.conf.set("spark.sql.shuffle.partitions", "3")
